@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windlass.operators.joins import join_bounded
+from windlass.operators.sequence import max_of_earlier
 
 MICROS = 1_000_000
 
@@ -93,28 +94,24 @@ def ordinal_batches(
     event: str,
     batch_rows: int,
     delay_seconds: int = 5,
-    filter_lag: int = 2,
 ) -> DataFrame:
-    """Per-batch table when batches are consecutive runs of ``batch_rows`` rows.
-
-    ``seq`` numbers the rows 1, 2, ... in arrival order. Columns: batch_id,
-    max_timestamp, watermark and drop_cutoff.
+    """Late-row cutoffs when batches are consecutive runs of ``batch_rows`` rows.
+
+    ``seq`` numbers all rows 1, 2, ... in arrival order, so batch ids are dense;
+    ``event`` is NULL for rows that do not reach the watermark. Returns one row
+    per batch from 1 on: batch_id and drop_cutoff = W(batch_id - 2), NULL when
+    there is no earlier event time. The running maximum over batches is split
+    into ranges (see :func:`windlass.operators.sequence.max_of_earlier`), so the
+    per-batch table may grow with the input.
     """
     per = df.groupBy(
         F.floor((F.col(seq) - 1) / F.lit(batch_rows)).cast("bigint").alias("batch_id")
-    ).agg(F.max(event).alias("max_timestamp"))
-    order = Window.orderBy("batch_id")
+    ).agg(F.max(event).alias("__max"))
+    earlier = max_of_earlier(per, None, "batch_id", "__max", out="__earlier")
     delay = F.make_interval(secs=F.lit(delay_seconds))
-    return per.withColumn(
-        "watermark",
-        F.max("max_timestamp").over(order.rowsBetween(Window.unboundedPreceding, 0)) - delay,
-    ).withColumn(
-        # Batches are dense here, so the lag is taken by batch number.
-        "drop_cutoff",
-        F.max("max_timestamp").over(
-            Window.orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -filter_lag)
-        )
-        - delay,
+    # max over batches < k is W(k + 1 - 2) + delay: it decides batch k + 1.
+    return earlier.select(
+        (F.col("batch_id") + 1).alias("batch_id"), (F.col("__earlier") - delay).alias("drop_cutoff")
     )
 
 
