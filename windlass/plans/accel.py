@@ -24,6 +24,7 @@ from windlass.operators.readings import (
     with_typed_fields,
 )
 from windlass.operators.sequence import max_of_earlier, number_within_key
+from windlass.plans.reading_sql import TYPED_LINES_SQL, trim_sql
 from windlass.session import new_work_dir
 from windlass.sources.tables import read_table
 
@@ -327,45 +328,11 @@ def magnitude_window_changelog(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Reference SQL -------------------------------------------------------------
 
-_WS = "' ' || chr(9) || chr(10) || chr(13)"
+PARSE_TIME_SQL = f"WITH {TYPED_LINES_SQL} SELECT line_no, t AS event_time FROM typed"
 
+CAST_AXES_SQL = f"WITH {TYPED_LINES_SQL} SELECT line_no, mx AS x, my AS y, mz AS z FROM typed"
 
-def _trim(c: str) -> str:
-    return f"trim({c}, {_WS})"
-
-
-def _time_sql(c: str) -> str:
-    t = _trim(c)
-    return (
-        f"CASE WHEN regexp_full_match({t}, '[0-9]+') THEN epoch_ms(TRY_CAST({t} AS BIGINT)) "
-        f"WHEN regexp_full_match({t}, "
-        r"'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?') "
-        f"THEN TRY_CAST({t} AS TIMESTAMP) END"
-    )
-
-
-def _axis_sql(c: str) -> str:
-    t = _trim(c)
-    return (
-        f"CASE WHEN regexp_full_match({t}, "
-        r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') "
-        f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END"
-    )
-
-
-# Typed lines: t (event time), mx, my, mz (axes) and mag, next to the raw text.
-_TYPED_SQL = f"""
-typed0 AS (
-  SELECT line_no, time, pid, x, y, z, {_time_sql("time")} AS t,
-         {_axis_sql("x")} AS mx, {_axis_sql("y")} AS my, {_axis_sql("z")} AS mz
-  FROM accel_readings
-), typed AS (SELECT *, sqrt(mx * mx + my * my + mz * mz) AS mag FROM typed0)"""
-
-PARSE_TIME_SQL = f"WITH {_TYPED_SQL} SELECT line_no, t AS event_time FROM typed"
-
-CAST_AXES_SQL = f"WITH {_TYPED_SQL} SELECT line_no, mx AS x, my AS y, mz AS z FROM typed"
-
-MAGNITUDE_BATCH_SQL = f"WITH {_TYPED_SQL} SELECT line_no, t AS time, pid, mag FROM typed"
+MAGNITUDE_BATCH_SQL = f"WITH {TYPED_LINES_SQL} SELECT line_no, t AS time, pid, mag FROM typed"
 
 DISTINCT_PIDS_SQL = "SELECT DISTINCT pid FROM accel_readings WHERE pid IS NOT NULL"
 
@@ -386,13 +353,13 @@ UNION ALL SELECT 'z', 'string', 6, n, f FROM c
 PREVIEW_ROWS_SQL = "SELECT * FROM accel_readings ORDER BY line_no LIMIT 5"
 
 AXIS_SUMS_BY_PID_SQL = f"""
-WITH {_TYPED_SQL}
+WITH {TYPED_LINES_SQL}
 SELECT pid, count(*) AS lines, sum(mx) AS sum_x, sum(my) AS sum_y, sum(mz) AS sum_z
 FROM typed WHERE pid IS NOT NULL GROUP BY pid
 """
 
 BAD_FIELD_COUNTS_BY_PID_SQL = f"""
-WITH {_TYPED_SQL}
+WITH {TYPED_LINES_SQL}
 SELECT pid, count(*) AS lines, count(*) FILTER (WHERE t IS NULL) AS bad_time,
        count(*) FILTER (WHERE mx IS NULL) AS bad_x, count(*) FILTER (WHERE my IS NULL) AS bad_y,
        count(*) FILTER (WHERE mz IS NULL) AS bad_z
@@ -402,9 +369,9 @@ FROM typed GROUP BY pid
 TIME_ENCODING_MIX_SQL = f"""
 WITH e AS (
   SELECT pid, CASE WHEN time IS NULL THEN 'missing'
-                   WHEN regexp_full_match({_trim("time")}, '0+') THEN 'zero'
-                   WHEN regexp_full_match({_trim("time")}, '[0-9]+') THEN 'epoch_ms'
-                   WHEN regexp_full_match({_trim("time")},
+                   WHEN regexp_full_match({trim_sql("time")}, '0+') THEN 'zero'
+                   WHEN regexp_full_match({trim_sql("time")}, '[0-9]+') THEN 'epoch_ms'
+                   WHEN regexp_full_match({trim_sql("time")},
                         '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?')
                      THEN 'datetime_text'
                    ELSE 'other' END AS enc
@@ -425,7 +392,7 @@ FROM accel_readings GROUP BY time, pid, x, y, z HAVING count(*) > 1
 """
 
 LATE_LINES_SQL = f"""
-WITH {_TYPED_SQL}, m AS (
+WITH {TYPED_LINES_SQL}, m AS (
   SELECT line_no, pid, t,
          max(t) OVER (PARTITION BY pid ORDER BY line_no
                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS em
@@ -436,18 +403,18 @@ FROM m WHERE epoch_us(em) - epoch_us(t) > 5000000
 """
 
 EVENT_TIME_RANGE_BY_PID_SQL = f"""
-WITH {_TYPED_SQL}
+WITH {TYPED_LINES_SQL}
 SELECT pid, count(*) AS lines, count(t) AS timed, min(t) AS first_time, max(t) AS last_time
 FROM typed WHERE pid IS NOT NULL GROUP BY pid
 """
 
 VALIDATION_QUARANTINE_SQL = f"""
-WITH {_TYPED_SQL}, r AS (
+WITH {TYPED_LINES_SQL}, r AS (
   SELECT line_no,
-         CASE WHEN pid IS NULL OR {_trim("pid")} = '' THEN 'pid_missing'
+         CASE WHEN pid IS NULL OR {trim_sql("pid")} = '' THEN 'pid_missing'
               WHEN t IS NULL THEN 'time_invalid'
-              WHEN x IS NULL OR {_trim("x")} = '' OR y IS NULL OR {_trim("y")} = ''
-                   OR z IS NULL OR {_trim("z")} = '' THEN 'axis_missing'
+              WHEN x IS NULL OR {trim_sql("x")} = '' OR y IS NULL OR {trim_sql("y")} = ''
+                   OR z IS NULL OR {trim_sql("z")} = '' THEN 'axis_missing'
               WHEN mx IS NULL OR my IS NULL OR mz IS NULL THEN 'axis_invalid' END AS reason
   FROM typed
 )
@@ -473,7 +440,7 @@ FROM c
 """
 
 MAGNITUDE_TUMBLING_STATS_SQL = f"""
-WITH {_TYPED_SQL}
+WITH {TYPED_LINES_SQL}
 SELECT pid, make_timestamp(epoch_us(t) // 30000000 * 30000000) AS window_start,
        count(*) AS readings, avg(mag) AS mean_mag, max(mag) AS max_mag
 FROM typed WHERE pid IS NOT NULL AND t IS NOT NULL AND mag IS NOT NULL
@@ -481,7 +448,7 @@ GROUP BY pid, epoch_us(t) // 30000000
 """
 
 MAGNITUDE_SLIDING_STATS_SQL = f"""
-WITH {_TYPED_SQL}, s AS (
+WITH {TYPED_LINES_SQL}, s AS (
   SELECT pid, mag, (epoch_us(t) // 15000000 - i) * 15000000 AS w
   FROM typed, range(2) r(i)
   WHERE pid IS NOT NULL AND t IS NOT NULL AND mag IS NOT NULL
@@ -492,7 +459,7 @@ FROM s GROUP BY pid, w
 """
 
 SAMPLE_RATE_CHECK_SQL = f"""
-WITH {_TYPED_SQL}, per AS (
+WITH {TYPED_LINES_SQL}, per AS (
   SELECT pid, count(*) AS lines, count(DISTINCT epoch_us(t) // 1000000) AS secs
   FROM typed WHERE pid IS NOT NULL AND t IS NOT NULL GROUP BY pid
 )
@@ -503,7 +470,7 @@ FROM participants p LEFT JOIN per ON p.pid = per.pid
 """
 
 MAGNITUDE_WINDOW_CHANGELOG_SQL = f"""
-WITH {_TYPED_SQL}, s AS (
+WITH {TYPED_LINES_SQL}, s AS (
   SELECT *, (row_number() OVER (ORDER BY line_no) - 1) // 500 AS b FROM typed
 ), u AS (
   SELECT pid, t, mag, b FROM s WHERE pid IS NOT NULL AND t IS NOT NULL AND mag IS NOT NULL
