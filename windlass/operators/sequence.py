@@ -29,6 +29,13 @@ def _keys(key: str | Sequence[str] | None) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys``, treating NULL keys as equal (a NULL key is a group too)."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
+    return left.join(renamed, cond, "inner").drop(*[f"__r_{k}" for k in keys])
+
+
 def _with_range(df: DataFrame, order: str, span: int) -> DataFrame:
     return df.withColumn(_RANGE, F.floor(F.col(order) / F.lit(span)))
 
@@ -62,9 +69,7 @@ def number_within_key(
     if total_out:
         offsets = offsets.withColumn(total_out, F.sum("__n").over(Window.partitionBy(*keys)))
     offsets = offsets.drop("__n")
-    joined = ranged.join(offsets, [*keys, _RANGE], "inner") if keys else ranged.join(
-        offsets, [_RANGE], "inner"
-    )
+    joined = _join_null_safe(ranged, offsets, [*keys, _RANGE])
     local = Window.partitionBy(*keys, _RANGE).orderBy(order)
     return joined.withColumn(
         out, F.row_number().over(local) + F.col("__offset")
@@ -91,7 +96,7 @@ def max_of_earlier(
     carry = range_max.withColumn(
         "__carry", F.max("__max").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
     ).drop("__max")
-    joined = ranged.join(carry, [*keys, _RANGE], "inner")
+    joined = _join_null_safe(ranged, carry, [*keys, _RANGE])
     local = Window.partitionBy(*keys, _RANGE).orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1
     )
