@@ -47,6 +47,19 @@ def is_blank(c: Column | str) -> Column:
     return t.isNull() | (t == F.lit(""))
 
 
+def epoch_ms_value(clean: Column) -> Column:
+    """Cleaned time text of digits only as epoch milliseconds (NULL if it overflows)."""
+    return F.when(clean.rlike(EPOCH_MS_PATTERN), clean.try_cast("bigint"))
+
+
+def event_time_from(clean: Column, millis: Column) -> Column:
+    """Event time from cleaned time text and its :func:`epoch_ms_value`."""
+    return F.when(
+        millis.isNotNull(),
+        F.when(millis <= F.lit(_MAX_EPOCH_MS), F.timestamp_millis(millis)),
+    ).when(clean.rlike(DATETIME_PATTERN), F.concat(clean, F.lit("Z")).try_cast("timestamp"))
+
+
 def event_time(c: Column | str) -> Column:
     """Parse time text to a ``timestamp`` instant, NULL when unreadable.
 
@@ -54,23 +67,23 @@ def event_time(c: Column | str) -> Column:
     not depend on the session time zone.
     """
     t = clean_text(c)
-    millis = t.try_cast("bigint")
-    from_millis = F.when(
-        t.rlike(EPOCH_MS_PATTERN) & (millis <= F.lit(_MAX_EPOCH_MS)),
-        F.timestamp_millis(millis),
-    )
-    from_text = F.when(
-        t.rlike(DATETIME_PATTERN), F.concat(t, F.lit("Z")).try_cast("timestamp")
-    )
-    return F.coalesce(from_millis, from_text)
+    return event_time_from(t, epoch_ms_value(t))
+
+
+def axis_value_from(clean: Column, number: Column) -> Column:
+    """Axis value from cleaned text and its ``try_cast`` to double.
+
+    The cast alone is too lenient (it reads ``1d``, hex floats and infinities),
+    so a finite number must also have decimal form.
+    """
+    finite = number.isNotNull() & (F.abs(number) < F.lit(float("inf")))
+    return F.when(finite & clean.rlike(DECIMAL_PATTERN), number)
 
 
 def axis_value(c: Column | str) -> Column:
     """Parse axis text to a finite ``double``, NULL otherwise."""
     t = clean_text(c)
-    d = t.try_cast("double")
-    finite = F.abs(d) < F.lit(float("inf"))
-    return F.when(t.rlike(DECIMAL_PATTERN) & finite, d)
+    return axis_value_from(t, t.try_cast("double"))
 
 
 def vector_magnitude(x: Column | str, y: Column | str, z: Column | str) -> Column:

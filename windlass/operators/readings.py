@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windlass.functions.parsing import axis_value, event_time, is_blank, vector_magnitude
+from windlass.functions.parsing import (
+    axis_value_from,
+    clean_text,
+    epoch_ms_value,
+    event_time_from,
+    is_blank,
+    vector_magnitude,
+)
 
 AXES = ("x", "y", "z")
 
@@ -14,14 +21,23 @@ REJECT_REASONS = ("pid_missing", "time_invalid", "axis_missing", "axis_invalid")
 
 
 def with_typed_fields(df: DataFrame) -> DataFrame:
-    """Add event_time, x_num, y_num, z_num and mag next to the raw text fields."""
-    return (
-        df.withColumn("event_time", event_time("time"))
-        .withColumn("x_num", axis_value("x"))
-        .withColumn("y_num", axis_value("y"))
-        .withColumn("z_num", axis_value("z"))
-        .withColumn("mag", vector_magnitude("x_num", "y_num", "z_num"))
+    """Add event_time, x_num, y_num, z_num and mag next to the raw text fields.
+
+    Parsing runs in layers (cleaned text, then casts, then checked values), each
+    a projection that refers to the one below, so every field is trimmed and
+    cast once per row instead of once per use.
+    """
+    cleaned = df.withColumns({f"__t_{c}": clean_text(c) for c in ("time", *AXES)})
+    cast = cleaned.withColumns(
+        {"__ms": epoch_ms_value(F.col("__t_time"))}
+        | {f"__d_{c}": F.col(f"__t_{c}").try_cast("double") for c in AXES}
+    )
+    typed = cast.withColumns(
+        {"event_time": event_time_from(F.col("__t_time"), F.col("__ms"))}
+        | {f"{c}_num": axis_value_from(F.col(f"__t_{c}"), F.col(f"__d_{c}")) for c in AXES}
     )
+    helpers = [f"__t_{c}" for c in ("time", *AXES)] + ["__ms"] + [f"__d_{c}" for c in AXES]
+    return typed.withColumn("mag", vector_magnitude("x_num", "y_num", "z_num")).drop(*helpers)
 
 
 def typed_magnitudes(df: DataFrame) -> DataFrame:

@@ -11,18 +11,14 @@ distinguish them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windlass.functions.parsing import time_encoding
 from windlass.operators.aggregates import competition_rank, distinct_keys, profile_columns
 from windlass.operators.joins import join_bounded
 from windlass.operators.microbatch import kept_in_window, ordinal_batches
-from windlass.operators.readings import (
-    reject_reason,
-    usable_readings,
-    with_typed_fields,
-)
+from windlass.operators.readings import reject_reason, with_typed_fields
 from windlass.operators.sequence import max_of_earlier, number_within_key
 from windlass.plans.reading_sql import TYPED_LINES_SQL, trim_sql
 from windlass.session import new_work_dir
@@ -130,12 +126,12 @@ def late_lines(spark: SparkSession, root: str) -> DataFrame:
     The running maximum of earlier times is taken per pid in line order, split
     into line ranges so a hot participant is spread over many tasks.
     """
-    t = (
-        with_typed_fields(_lines(spark, root))
-        .where(F.col("pid").isNotNull() & F.col("event_time").isNotNull())
-        .select("line_no", "pid", "event_time")
+    t = with_typed_fields(_lines(spark, root).where(F.col("pid").isNotNull())).select(
+        "line_no", "pid", "event_time"
     )
     lag = F.unix_micros("earlier_max") - F.unix_micros("event_time")
+    # Lines without a time count as nothing in the running maximum, and drop
+    # out in the final filter (lag is NULL for them).
     return (
         max_of_earlier(t, "pid", "line_no", "event_time", out="earlier_max")
         .where(lag > F.lit(LATE_AFTER_MICROS))
@@ -211,13 +207,20 @@ def hot_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _window_stats(spark: SparkSession, root: str, slide: str | None) -> DataFrame:
-    t = usable_readings(_lines(spark, root))
+    # Conditions on parsed values are applied after the aggregate: a filter
+    # below it would be pushed into the scan and parse every field twice.
+    t = with_typed_fields(_lines(spark, root).where(F.col("pid").isNotNull()))
     win = F.window("event_time", WINDOW, slide) if slide else F.window("event_time", WINDOW)
-    return t.groupBy("pid", win.alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("mag").alias("mean_mag"),
-        F.max("mag").alias("max_mag"),
-    ).select("pid", F.col("w.start").alias("window_start"), "readings", "mean_mag", "max_mag")
+    return (
+        t.groupBy("pid", win.alias("w"))
+        .agg(
+            F.count("mag").alias("readings"),
+            F.avg("mag").alias("mean_mag"),
+            F.max("mag").alias("max_mag"),
+        )
+        .where(F.col("readings") > 0)
+        .select("pid", F.col("w.start").alias("window_start"), "readings", "mean_mag", "max_mag")
+    )
 
 
 def magnitude_tumbling_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -232,11 +235,9 @@ def magnitude_sliding_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_rate_check(spark: SparkSession, root: str) -> DataFrame:
     """Observed readings per active second against each participant's declared rate."""
-    t = with_typed_fields(_lines(spark, root)).where(
-        F.col("pid").isNotNull() & F.col("event_time").isNotNull()
-    )
+    t = with_typed_fields(_lines(spark, root).where(F.col("pid").isNotNull()))
     per = t.groupBy("pid").agg(
-        F.count(F.lit(1)).alias("lines"),
+        F.count("event_time").alias("lines"),
         F.count_distinct(F.floor(F.unix_micros("event_time") / 1_000_000)).alias(
             "active_seconds"
         ),
@@ -262,11 +263,10 @@ def magnitude_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     Each quantile's rank is within count / QUANTILE_ACCURACY of the exact rank;
     the sketches merge map-side, so a hot pid does not gather on one task.
     """
-    t = with_typed_fields(_lines(spark, root)).where(
-        F.col("pid").isNotNull() & F.col("mag").isNotNull()
-    )
+    t = with_typed_fields(_lines(spark, root).where(F.col("pid").isNotNull()))
     q = F.percentile_approx("mag", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
-    return t.groupBy("pid").agg(F.count(F.lit(1)).alias("readings"), q.alias("q")).select(
+    per = t.groupBy("pid").agg(F.count("mag").alias("readings"), q.alias("q"))
+    return per.where(F.col("readings") > 0).select(
         "pid",
         "readings",
         F.col("q")[0].alias("p50"),
@@ -277,9 +277,7 @@ def magnitude_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_pids_per_minute_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per one-minute window: exact line count and approximate distinct pids."""
-    t = with_typed_fields(_lines(spark, root)).where(
-        F.col("pid").isNotNull() & F.col("event_time").isNotNull()
-    )
+    t = with_typed_fields(_lines(spark, root).where(F.col("pid").isNotNull()))
     return t.groupBy(F.window("event_time", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("pid", DISTINCT_RSD).alias("approx_pids"),
@@ -295,25 +293,28 @@ def magnitude_window_changelog(spark: SparkSession, root: str) -> DataFrame:
 
     Lines stream in line order, 500 per micro-batch, under a 5-second
     watermark; each row is one revision of a (pid, window) in the batch that
-    changed it. Recomputed exactly from the table as a batch job.
+    changed it. Recomputed exactly from the table as a batch job. Unusable
+    lines are excluded inside the aggregates rather than by a filter, so the
+    text is parsed once.
     """
     lines = _lines(spark, root)
     numbered = number_within_key(lines, None, "line_no", out="seq")
     typed = with_typed_fields(numbered)
     usable = F.col("pid").isNotNull() & F.col("event_time").isNotNull() & F.col("mag").isNotNull()
-    typed = typed.withColumn("__event", F.when(usable, F.col("event_time")))
-    cutoffs = ordinal_batches(typed, seq="seq", event="__event", batch_rows=CHUNK_LINES)
-    rows = typed.where(usable).withColumn(
+    typed = typed.withColumn("__event", F.when(usable, F.col("event_time"))).withColumn(
         "batch_id", F.floor((F.col("seq") - 1) / F.lit(CHUNK_LINES)).cast("bigint")
-    ).select("pid", "event_time", "mag", "batch_id")
-    rows = join_bounded(rows, cutoffs, "batch_id", "left")
-    win = F.window("event_time", WINDOW)
-    placed = rows.withColumn("w", win).where(kept_in_window(F.col("w.end")))
-    per = placed.groupBy("pid", F.col("w.start").alias("window_start"), "batch_id").agg(
-        F.count(F.lit(1)).alias("__n"), F.sum("mag").alias("__s")
     )
-    from pyspark.sql import Window
-
+    cutoffs = ordinal_batches(typed, seq="seq", event="__event", batch_rows=CHUNK_LINES)
+    rows = join_bounded(
+        typed.select("pid", "__event", "mag", "batch_id"), cutoffs, "batch_id", "left"
+    )
+    placed = rows.withColumn("w", F.window("__event", WINDOW))
+    kept = kept_in_window(F.col("w.end"))
+    per = (
+        placed.groupBy("pid", F.col("w.start").alias("window_start"), "batch_id")
+        .agg(F.count(F.when(kept, 1)).alias("__n"), F.sum(F.when(kept, F.col("mag"))).alias("__s"))
+        .where(F.col("__n") > 0)
+    )
     running = Window.partitionBy("pid", "window_start").orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, 0
     )
