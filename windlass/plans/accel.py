@@ -161,6 +161,11 @@ def validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "accel_validation")
     checked = with_typed_fields(_lines(spark, root))
     checked = checked.withColumn("reason", reject_reason(checked))
+    # Observed counts are reported with each write; the metrics node also keeps
+    # the two filters on reason above the parsing instead of inside the scan.
+    checked = checked.observe(
+        "accel_validation", F.count(F.lit(1)).alias("lines"), F.count("reason").alias("rejected")
+    )
     valid_path, quarantine_path = f"{work}/valid", f"{work}/quarantine"
     checked.where(F.col("reason").isNull()).select(
         "line_no",
