@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from windlass.functions.parsing import time_encoding
 from windlass.operators.aggregates import competition_rank, distinct_keys, profile_columns
-from windlass.operators.joins import join_bounded
+from windlass.operators.joins import join_bounded, materialize
 from windlass.operators.microbatch import kept_in_window, ordinal_batches
 from windlass.operators.readings import reject_reason, with_typed_fields
 from windlass.operators.sequence import max_of_earlier, number_within_key
@@ -306,8 +306,16 @@ def magnitude_window_changelog(spark: SparkSession, root: str) -> DataFrame:
     numbered = number_within_key(lines, None, "line_no", out="seq")
     typed = with_typed_fields(numbered)
     usable = F.col("pid").isNotNull() & F.col("event_time").isNotNull() & F.col("mag").isNotNull()
-    typed = typed.withColumn("__event", F.when(usable, F.col("event_time"))).withColumn(
-        "batch_id", F.floor((F.col("seq") - 1) / F.lit(CHUNK_LINES)).cast("bigint")
+    # The narrow typed projection feeds both the batch cutoffs and the rows;
+    # writing it once avoids numbering and parsing the text twice.
+    typed = materialize(
+        typed.select(
+            "pid",
+            "mag",
+            "seq",
+            F.when(usable, F.col("event_time")).alias("__event"),
+            F.floor((F.col("seq") - 1) / F.lit(CHUNK_LINES)).cast("bigint").alias("batch_id"),
+        )
     )
     cutoffs = ordinal_batches(typed, seq="seq", event="__event", batch_rows=CHUNK_LINES)
     rows = join_bounded(
