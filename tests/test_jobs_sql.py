@@ -1,4 +1,4 @@
-"""Every job with a reference statement, compared with it on DuckDB.
+"""Every job whose result is stated in SQL, compared with that statement on DuckDB.
 
 Runs on the smallest scale and on the small table copy that carries nulls,
 repeated rows and repeated keys.
@@ -41,6 +41,7 @@ BATCH_JOBS = [
     (accel.magnitude_sliding_stats, accel.MAGNITUDE_SLIDING_STATS_SQL),
     (accel.sample_rate_check, accel.SAMPLE_RATE_CHECK_SQL),
     (accel.magnitude_window_changelog, accel.MAGNITUDE_WINDOW_CHANGELOG_SQL),
+    (accel.window_latest_stats, accel.WINDOW_LATEST_STATS_SQL),
     (feeds.split_by_plan, feeds.SPLIT_BY_PLAN_SQL),
     (feeds.common_chunk_count, feeds.COMMON_CHUNK_COUNT_SQL),
     (feeds.member_status, feeds.MEMBER_STATUS_SQL),

@@ -19,6 +19,10 @@ AXES = ("x", "y", "z")
 # Reasons a line is set aside, in the order they are checked.
 REJECT_REASONS = ("pid_missing", "time_invalid", "axis_missing", "axis_invalid")
 
+# Conditions on parsed values belong after an aggregate or window where
+# possible: a filter right above these projections is pushed into the scan by
+# the optimizer and parses every field a second time.
+
 
 def with_typed_fields(df: DataFrame) -> DataFrame:
     """Add event_time, x_num, y_num, z_num and mag next to the raw text fields.
@@ -40,12 +44,6 @@ def with_typed_fields(df: DataFrame) -> DataFrame:
     return typed.withColumn("mag", vector_magnitude("x_num", "y_num", "z_num")).drop(*helpers)
 
 
-def typed_magnitudes(df: DataFrame) -> DataFrame:
-    """time, pid and mag of each line: the magnitude pipeline's projection."""
-    t = with_typed_fields(df)
-    return t.select(F.col("event_time").alias("time"), "pid", "mag")
-
-
 def reject_reason(df: DataFrame) -> Column:
     """The first failing check of a line with typed fields, NULL when valid."""
     return (
@@ -57,11 +55,3 @@ def reject_reason(df: DataFrame) -> Column:
             F.lit("axis_invalid"),
         )
     )
-
-
-def usable_readings(df: DataFrame) -> DataFrame:
-    """Lines with a pid, a parsed time and a magnitude, with typed fields."""
-    t = with_typed_fields(df)
-    return t.where(
-        F.col("pid").isNotNull() & F.col("event_time").isNotNull() & F.col("mag").isNotNull()
-    )

@@ -340,7 +340,21 @@ def magnitude_window_changelog(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# --- Reference SQL -------------------------------------------------------------
+def window_latest_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Final per-pid window counts and magnitude sums after the watermark.
+
+    The latest revision of every (pid, window) in the changelog stream: what a
+    dashboard keyed by participant and window shows once all lines are in.
+    """
+    log = magnitude_window_changelog(spark, root)
+    return log.groupBy("pid", "window_start").agg(
+        F.max_by("readings", "batch_id").alias("readings"),
+        F.max_by("sum_mag", "batch_id").alias("sum_mag"),
+        F.max("batch_id").alias("last_batch_id"),
+    )
+
+
+# --- Result SQL ----------------------------------------------------------------
 
 PARSE_TIME_SQL = f"WITH {TYPED_LINES_SQL} SELECT line_no, t AS event_time FROM typed"
 
@@ -505,3 +519,10 @@ SELECT pid, make_timestamp(w) AS window_start, b AS batch_id,
        sum(sm) OVER (PARTITION BY pid, w ORDER BY b) AS sum_mag
 FROM per
 """
+
+WINDOW_LATEST_STATS_SQL = f"""
+WITH log AS ({MAGNITUDE_WINDOW_CHANGELOG_SQL})
+SELECT pid, window_start, arg_max(readings, batch_id) AS readings,
+       arg_max(sum_mag, batch_id) AS sum_mag, max(batch_id) AS last_batch_id
+FROM log GROUP BY pid, window_start
+"""

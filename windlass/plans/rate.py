@@ -163,7 +163,7 @@ def window_log_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return _publish_and_export(spark, update_log(spark, root), "rate_tumbling_log_export")
 
 
-# Shared pieces of the reference SQL: delivery batches and the watermark.
+# Shared pieces of the result SQL: delivery batches and the watermark.
 _BATCHES_SQL = """
 iv AS (
   SELECT epoch_us(delivered_at) // 20000000 AS iv, count(*) AS rows,

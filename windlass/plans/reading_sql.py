@@ -1,4 +1,4 @@
-"""SQL pieces shared by the reference statements of the accelerometer jobs.
+"""SQL pieces shared by the result statements of the accelerometer jobs.
 
 ``TYPED_LINES_SQL`` is a CTE named ``typed``: every line of accel_readings with
 its text fields and the parsed t (event time), mx, my, mz (axes) and mag, by
