@@ -1,5 +1,6 @@
 """Real Structured Streaming runs of the windowed sums, fed batch by batch."""
 
+import math
 import os
 import random
 import time
@@ -136,3 +137,42 @@ def test_live_rate_cadence(spark):
         q.stop()
     rows = spark.sql("SELECT window.start AS s, total FROM live_sums").collect()
     assert rows and all(r.total >= 0 for r in rows)
+
+
+def test_keyed_stream_matches_changelog_model(spark, scratch_dir):
+    """Per-participant window stream, fed 500 lines per batch, equals the batch model."""
+    from windlass.operators.readings import with_typed_fields
+    from windlass.plans import accel
+    from tests.conftest import data_root
+
+    lines = spark.read.parquet(f"{data_root()}/sf0.001/accel_readings.parquet").where("line_no < 3000")
+    root = f"{scratch_dir}/tables"
+    lines.write.parquet(f"{root}/accel_readings.parquet")
+    lines = spark.read.parquet(f"{root}/accel_readings.parquet")
+    ordered = [r.line_no for r in lines.select("line_no").orderBy("line_no").collect()]
+    bounds = [ordered[i] for i in range(0, len(ordered), 500)] + [ordered[-1] + 1]
+
+    replay_session_settings(spark)
+    watched, log_path = f"{scratch_dir}/in", f"{scratch_dir}/log"
+    os.makedirs(watched)
+    raw = spark.readStream.schema(lines.schema).parquet(watched)
+    typed = with_typed_fields(raw).where("pid IS NOT NULL AND event_time IS NOT NULL AND mag IS NOT NULL")
+    agg = windowed_sums(typed, time="event_time", value="mag", keys=("pid",), count_name="readings")
+    q = start_changelog(agg, log_path, f"{scratch_dir}/ck")
+    try:
+        batches = [lines.where((F.col("line_no") >= lo) & (F.col("line_no") < hi))
+                   for lo, hi in zip(bounds, bounds[1:])]
+        feed_batches(q, batches, watched)
+    finally:
+        q.stop()
+    streamed = {
+        (r.pid, r.window_start, r.batch_id): (r.readings, r.total)
+        for r in read_changelog(spark, log_path).collect()
+    }
+    model = {
+        (r.pid, r.window_start, r.batch_id): (r.readings, r.sum_mag)
+        for r in accel.magnitude_window_changelog(spark, root).collect()
+    }
+    assert streamed.keys() == model.keys()
+    for k, (n, s) in model.items():
+        assert streamed[k][0] == n and math.isclose(streamed[k][1], s, rel_tol=1e-12)

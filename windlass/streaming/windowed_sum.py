@@ -32,11 +32,20 @@ def windowed_sums(
     size: str = "30 seconds",
     slide: str | None = None,
     delay: str = "5 seconds",
+    keys: tuple[str, ...] = (),
+    count_name: str | None = None,
 ) -> DataFrame:
-    """Sum ``value`` per event-time window of ``time`` under a ``delay`` watermark."""
+    """Sum ``value`` per event-time window of ``time`` under a ``delay`` watermark.
+
+    With ``keys`` the windows are per key (one state row per key and window);
+    with ``count_name`` the rows of each window are counted as well.
+    """
     marked = df.withWatermark(time, delay)
     win = F.window(time, size, slide) if slide else F.window(time, size)
-    return marked.groupBy(win.alias("window")).agg(F.sum(value).alias("total"))
+    aggs = [F.sum(value).alias("total")]
+    if count_name:
+        aggs.append(F.count(F.lit(1)).alias(count_name))
+    return marked.groupBy(*keys, win.alias("window")).agg(*aggs)
 
 
 def _writer(agg: DataFrame, checkpoint: str | None, trigger: dict | None):
@@ -74,12 +83,13 @@ def start_changelog(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        others = [c for c in batch.columns if c != "window"]
         (
             batch.select(
                 F.col("window.start").alias("window_start"),
                 F.col("window.end").alias("window_end"),
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
-                "total",
+                *others,
             )
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -94,16 +104,21 @@ def start_changelog(
 
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
-    """The changelog as rows of window_start, window_end, batch_id, total."""
-    return spark.read.parquet(path).select("window_start", "window_end", "batch_id", "total")
+    """The changelog: window_start, window_end, batch_id, then keys and aggregates."""
+    log = spark.read.parquet(path)
+    rest = [c for c in log.columns if c not in ("window_start", "window_end", "batch_id")]
+    return log.select("window_start", "window_end", "batch_id", *rest)
 
 
-def read_latest_totals(spark: SparkSession, path: str) -> DataFrame:
-    """The upserted table: the latest revision of every window in the changelog."""
-    return (
-        read_changelog(spark, path)
-        .groupBy("window_start", "window_end")
-        .agg(F.max_by("total", "batch_id").alias("total"), F.max("batch_id").alias("last_batch_id"))
+def read_latest_totals(
+    spark: SparkSession, path: str, keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """The upserted table: the latest revision of every (key and) window in the changelog."""
+    log = read_changelog(spark, path)
+    values = [c for c in log.columns if c not in ("window_start", "window_end", "batch_id", *keys)]
+    return log.groupBy(*keys, "window_start", "window_end").agg(
+        *[F.max_by(c, "batch_id").alias(c) for c in values],
+        F.max("batch_id").alias("last_batch_id"),
     )
 
 
