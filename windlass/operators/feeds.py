@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windlass.operators.joins import join_bounded, materialize
-from windlass.operators.sequence import number_within_key
+from windlass.operators.joins import bounded_side, join_bounded, materialize
+from windlass.operators.sequence import apply_numbering, numbering_offsets
 
 
 def plan_members(plans: DataFrame) -> DataFrame:
@@ -72,20 +72,25 @@ def staged_chunks(lines: DataFrame, plans: DataFrame) -> DataFrame:
     """The lines each plan feeds, numbered into chunks.
 
     Each code's lines are numbered 1, 2, ... by line_no (skew-safe, see
-    :func:`number_within_key`); line k goes to chunk ceil(k / batch_size), and
-    only chunks 1..usable count are kept. One row per plan and kept line:
-    plan_name, pid, chunk_no, line_no and the raw text fields.
+    :func:`windlass.operators.sequence.number_within_key`); line k goes to chunk
+    ceil(k / batch_size), and only chunks 1..usable count are kept. The
+    numbering's per-range counts also give each code's line count, so the lines
+    are scanned twice in all: once to count, once to number. One row per plan
+    and kept line: plan_name, pid, chunk_no, line_no and the raw text fields.
     """
     members = materialize(plan_members(plans))
-    counts = member_line_counts(lines, members)
-    usable = usable_chunks(plans, counts)
-    codes = members.select("pid").distinct()
-    own = join_bounded(lines, codes, "pid", "left_semi")
-    numbered = number_within_key(own, "pid", "line_no", out="seq")
-    plan_cols = join_bounded(members, usable, "plan_name", "inner").select(
+    codes = bounded_side(members.select("pid").distinct())
+    own = lines.join(codes, "pid", "left_semi")
+    offsets = materialize(numbering_offsets(own, "pid", "line_no"))
+    totals = offsets.groupBy("pid").agg(F.sum("__n").alias("lines"))
+    counts = members.join(totals, "pid", "left").withColumn(
+        "lines", F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
+    )
+    plan_cols = members.join(usable_chunks(plans, counts), "plan_name", "inner").select(
         "plan_name", "pid", "batch_size", "chunks"
     )
-    placed = join_bounded(numbered, plan_cols, "pid", "inner")
+    numbered = apply_numbering(own, bounded_side(offsets), "pid", "line_no", out="seq")
+    placed = numbered.join(bounded_side(plan_cols), "pid", "inner")
     chunk = (F.floor((F.col("seq") - 1) / F.col("batch_size")) + 1).cast("int")
     return placed.withColumn("chunk_no", chunk).where(F.col("chunk_no") <= F.col("chunks")).select(
         "plan_name", "pid", "chunk_no", "line_no", "time", "x", "y", "z"

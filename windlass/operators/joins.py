@@ -23,6 +23,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def bounded_side(df: DataFrame, *, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise a small derived table and mark it for broadcast if it is small.
+
+    Above ``max_rows`` the table is returned unmarked, so joins with it fall
+    back to a shuffle.
+    """
+    df = materialize(df)
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def join_bounded(
     big: DataFrame,
     small: DataFrame,
@@ -36,7 +46,4 @@ def join_bounded(
     ``small`` is materialised and counted first; beyond ``max_rows`` the join is
     left to Spark's shuffle strategies.
     """
-    small = materialize(small)
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+    return big.join(bounded_side(small, max_rows=max_rows), on, how)

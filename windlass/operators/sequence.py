@@ -40,6 +40,49 @@ def _with_range(df: DataFrame, order: str, span: int) -> DataFrame:
     return df.withColumn(_RANGE, F.floor(F.col(order) / F.lit(span)))
 
 
+def numbering_offsets(
+    df: DataFrame, key: str | Sequence[str] | None, order: str, *, span: int = DEFAULT_SPAN
+) -> DataFrame:
+    """Per (key, range of ``order``): rows in the range and rows in earlier ranges.
+
+    Columns: the keys, ``__range``, ``__n`` and ``__offset``. The table has one
+    row per non-empty range of a key, so it is small next to ``df``; summing
+    ``__n`` per key gives each key's row count without another scan.
+    """
+    keys = _keys(key)
+    counts = _with_range(df, order, span).groupBy(*keys, _RANGE).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    by_key = Window.partitionBy(*keys).orderBy(_RANGE)
+    return counts.withColumn(
+        "__offset",
+        F.coalesce(
+            F.sum("__n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    )
+
+
+def apply_numbering(
+    df: DataFrame,
+    offsets: DataFrame,
+    key: str | Sequence[str] | None,
+    order: str,
+    *,
+    out: str = "seq",
+    span: int = DEFAULT_SPAN,
+) -> DataFrame:
+    """Number ``df``'s rows with offsets from :func:`numbering_offsets` of the same rows."""
+    keys = _keys(key)
+    joined = _join_null_safe(
+        _with_range(df, order, span), offsets.select(*keys, _RANGE, "__offset"), [*keys, _RANGE]
+    )
+    local = Window.partitionBy(*keys, _RANGE).orderBy(order)
+    return joined.withColumn(out, F.row_number().over(local) + F.col("__offset")).drop(
+        _RANGE, "__offset"
+    )
+
+
 def number_within_key(
     df: DataFrame,
     key: str | Sequence[str] | None,
@@ -56,24 +99,14 @@ def number_within_key(
     ``total_out`` is given, the key's row count is added as well.
     """
     keys = _keys(key)
-    ranged = _with_range(df, order, span)
-    counts = ranged.groupBy(*keys, _RANGE).agg(F.count(F.lit(1)).alias("__n"))
-    by_key = Window.partitionBy(*keys).orderBy(_RANGE)
-    offsets = counts.withColumn(
-        "__offset",
-        F.coalesce(
-            F.sum("__n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
-    if total_out:
-        offsets = offsets.withColumn(total_out, F.sum("__n").over(Window.partitionBy(*keys)))
-    offsets = offsets.drop("__n")
-    joined = _join_null_safe(ranged, offsets, [*keys, _RANGE])
-    local = Window.partitionBy(*keys, _RANGE).orderBy(order)
-    return joined.withColumn(
-        out, F.row_number().over(local) + F.col("__offset")
-    ).drop(_RANGE, "__offset")
+    offsets = numbering_offsets(df, key, order, span=span)
+    numbered = apply_numbering(df, offsets, key, order, out=out, span=span)
+    if not total_out:
+        return numbered
+    if not keys:
+        return numbered.withColumn(total_out, offsets.select(F.sum("__n")).scalar())
+    totals = offsets.groupBy(*keys).agg(F.sum("__n").alias(total_out))
+    return _join_null_safe(numbered, totals, keys)
 
 
 def max_of_earlier(
