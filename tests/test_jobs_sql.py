@@ -70,8 +70,9 @@ def test_batch_job_matches_sql(spark, scale, job):
     assert_matches(fn(spark, root), root, sql)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job", STREAM_JOBS, ids=_id)
-def test_stream_job_matches_sql(spark, job):
-    root = f"{data_root()}/sf0.001"
+def test_stream_job_matches_sql(spark, scale, job):
+    root = f"{data_root()}/{scale}"
     fn, sql = job
     assert_matches(fn(spark, root), root, sql)
