@@ -12,6 +12,7 @@ from tests.windows_fixtures import BASE, LATE_BATCHES, SCHEMA, at, late_rows
 from windlass.operators.microbatch import assign_delivery_batches, windowed_update_log
 from windlass.streaming.replay import feed_batches, replay_session_settings
 from windlass.streaming.windowed_sum import (
+    export_memory_log,
     live_window_sums,
     read_changelog,
     read_latest_totals,
@@ -57,6 +58,17 @@ def test_stream_late_rows(spark, scratch_dir):
     assert final == {at(0): 43, at(30): 4, at(60): 336, at(90): 512}
 
 
+def test_memory_log_json_export(spark, scratch_dir):
+    _replay_memory(spark, scratch_dir, _split(late_rows()), name="replay_export")
+    export_memory_log(spark, "replay_export", f"{scratch_dir}/json")
+    assert len([f for f in os.listdir(f"{scratch_dir}/json") if f.startswith("part-")]) == 1
+    back = spark.read.schema("window struct<start: timestamp, end: timestamp>, total bigint").json(
+        f"{scratch_dir}/json"
+    )
+    got = sorted((r.window.start, r.window.end, r.total) for r in back.collect())
+    assert len(got) == 8 and got[-1] == (at(90), at(120), 512)
+
+
 def test_stream_sliding_late_rows(spark, scratch_dir):
     got, _ = _replay_memory(spark, scratch_dir, _split(late_rows()), "15 seconds", "replay_sliding")
     final = {}

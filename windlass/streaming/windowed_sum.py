@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from windlass.sinks.files import export_single_json
 from windlass.sources.rate import rate_stream
 
 
@@ -68,6 +69,14 @@ def start_memory_log(
     return _writer(agg, checkpoint, trigger).format("memory").queryName(name).start()
 
 
+def export_memory_log(spark: SparkSession, name: str, path: str) -> None:
+    """Export the memory table ``name`` as one JSON Lines file, window nested.
+
+    Fails if ``path`` exists, so an earlier export is never overwritten.
+    """
+    export_single_json(spark.sql(f"SELECT * FROM {name}"), path)
+
+
 def start_changelog(
     agg: DataFrame,
     path: str,
