@@ -10,6 +10,7 @@ checkpoint instead of one per key.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,20 +51,24 @@ def start_fanout(
     Sink and checkpoint of key k are ``<sink_root>/k<i>`` and
     ``<checkpoint_root>/k<i>``, numbered so that no key text ends up in a path.
     """
-    streams = []
-    try:
-        for i, (key, source) in enumerate(sorted(sources.items())):
-            s = KeyedStream(key, source, f"{sink_root}/k{i}", f"{checkpoint_root}/k{i}")
-            s.query = start_csv_sink(
-                magnitude_stream(spark, source),
-                s.sink,
-                s.checkpoint,
-                query_name=f"{name_prefix}_{i}",
-            )
-            streams.append(s)
-    except Exception:
+    streams = [
+        KeyedStream(key, source, f"{sink_root}/k{i}", f"{checkpoint_root}/k{i}")
+        for i, (key, source) in enumerate(sorted(sources.items()))
+    ]
+
+    def start(i: int) -> None:
+        s = streams[i]
+        s.query = start_csv_sink(
+            magnitude_stream(spark, s.source), s.sink, s.checkpoint, query_name=f"{name_prefix}_{i}"
+        )
+
+    # Starting a query is mostly planning on the driver; a few at a time overlap it.
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(streams)))) as pool:
+        futures = [pool.submit(start, i) for i in range(len(streams))]
+        errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
         stop_all(streams)
-        raise
+        raise errors[0]
     return streams
 
 
@@ -77,39 +82,40 @@ def wait_until_ready(streams: list[KeyedStream], timeout_s: float = 120.0) -> li
     deadline = time.monotonic() + timeout_s
     rows = []
     for s in streams:
+        polls = 0
         while True:
-            if s.query.exception() is not None:
-                raise RuntimeError(str(s.query.exception()))
-            if not s.query.isActive:
-                raise RuntimeError(f"stream {s.query.name} stopped early")
-            row = status_rows([s])[0]
-            if row[3] == READY_MESSAGE and not row[5]:
-                rows.append(row)
+            st = s.query.status
+            if st["message"] == READY_MESSAGE and not st["isTriggerActive"]:
+                rows.append(_status_row(s, st))
                 break
+            polls += 1
+            if polls % 50 == 0:
+                if s.query.exception() is not None:
+                    raise RuntimeError(str(s.query.exception()))
+                if not s.query.isActive:
+                    raise RuntimeError(f"stream {s.query.name} stopped early")
             if time.monotonic() > deadline:
                 raise TimeoutError(f"stream {s.query.name} not ready in {timeout_s}s")
-            time.sleep(0.05)
+            time.sleep(0.002)
     return rows
 
 
+def _status_row(s: KeyedStream, st: dict) -> tuple:
+    progress = s.query.lastProgress
+    return (
+        s.query.name,
+        s.key,
+        s.query.isActive,
+        st["message"],
+        st["isDataAvailable"],
+        st["isTriggerActive"],
+        None if progress is None else int(progress["batchId"]) + 1,
+    )
+
+
 def status_rows(streams: list[KeyedStream]) -> list[tuple]:
     """One status tuple per stream, in :data:`STATUS_SCHEMA` order."""
-    rows = []
-    for s in streams:
-        st = s.query.status
-        progress = s.query.lastProgress
-        rows.append(
-            (
-                s.query.name,
-                s.key,
-                s.query.isActive,
-                st["message"],
-                st["isDataAvailable"],
-                st["isTriggerActive"],
-                None if progress is None else int(progress["batchId"]) + 1,
-            )
-        )
-    return rows
+    return [_status_row(s, s.query.status) for s in streams]
 
 
 def status_table(spark: SparkSession, streams: list[KeyedStream]) -> DataFrame:
