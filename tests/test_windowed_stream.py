@@ -19,6 +19,7 @@ from windlass.streaming.windowed_sum import (
     start_changelog,
     start_memory_log,
     windowed_sums,
+    write_changelog_batch,
 )
 
 
@@ -188,3 +189,17 @@ def test_keyed_stream_matches_changelog_model(spark, scratch_dir):
     assert streamed.keys() == model.keys()
     for k, (n, s) in model.items():
         assert streamed[k][0] == n and math.isclose(streamed[k][1], s, rel_tol=1e-12)
+
+
+def test_retried_batch_leaves_changelog_unchanged(spark, scratch_dir):
+    rows = [((at(0), at(30)), 3), ((at(30), at(60)), 4)]
+    batch = spark.createDataFrame(rows, "window struct<start: timestamp, end: timestamp>, total bigint")
+    later = spark.createDataFrame([((at(0), at(30)), 11)], batch.schema)
+    path = f"{scratch_dir}/log"
+    write_changelog_batch(batch, 0, path)
+    write_changelog_batch(later, 1, path)
+    write_changelog_batch(batch, 0, path)
+    got = sorted((r.batch_id, r.window_start, r.total) for r in read_changelog(spark, path).collect())
+    assert got == [(0, at(0), 3), (0, at(30), 4), (1, at(0), 11)]
+    latest = {r.window_start: r.total for r in read_latest_totals(spark, path).collect()}
+    assert latest == {at(0): 11, at(30): 4}

@@ -77,6 +77,27 @@ def export_memory_log(spark: SparkSession, name: str, path: str) -> None:
     export_single_json(spark.sql(f"SELECT * FROM {name}"), path)
 
 
+def write_changelog_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write one micro-batch of windowed results as partition ``batch_id`` of ``path``.
+
+    Dynamic partition overwrite replaces only that batch's partition, so a batch
+    retried after a failure leaves the folder as one clean run would.
+    """
+    others = [c for c in batch.columns if c != "window"]
+    (
+        batch.select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            *others,
+        )
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
 def start_changelog(
     agg: DataFrame,
     path: str,
@@ -87,24 +108,11 @@ def start_changelog(
 ) -> StreamingQuery:
     """Write each batch's revisions to ``path/batch_id=<id>`` as Parquet.
 
-    Dynamic partition overwrite replaces only the batch's own partition, so a
-    batch retried after a failure leaves the folder as one clean run would.
+    See :func:`write_changelog_batch` for why a retried batch is harmless.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        others = [c for c in batch.columns if c != "window"]
-        (
-            batch.select(
-                F.col("window.start").alias("window_start"),
-                F.col("window.end").alias("window_end"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-                *others,
-            )
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        write_changelog_batch(batch, batch_id, path)
 
     w = _writer(agg, checkpoint, trigger).foreachBatch(write_batch)
     if query_name:
