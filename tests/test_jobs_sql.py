@@ -42,6 +42,7 @@ BATCH_JOBS = [
     (accel.sample_rate_check, accel.SAMPLE_RATE_CHECK_SQL),
     (accel.magnitude_window_changelog, accel.MAGNITUDE_WINDOW_CHANGELOG_SQL),
     (accel.window_latest_stats, accel.WINDOW_LATEST_STATS_SQL),
+    (accel.recording_sessions, accel.RECORDING_SESSIONS_SQL),
     (feeds.split_by_plan, feeds.SPLIT_BY_PLAN_SQL),
     (feeds.common_chunk_count, feeds.COMMON_CHUNK_COUNT_SQL),
     (feeds.member_status, feeds.MEMBER_STATUS_SQL),

@@ -75,3 +75,14 @@ def test_sink_reader_ignores_uncommitted_files(spark, scratch_dir):
         f.write("2024-01-01T00:00:00.000000Z,B,1.0\n")
     assert len(glob.glob(f"{scratch_dir}/out/part-*.csv")) == 2
     assert [r.pid for r in read_csv_sink(spark, f"{scratch_dir}/out").collect()] == ["A"]
+
+
+def test_sessions_stitch_across_hours(spark, scratch_dir):
+    # Made-up readings of one participant around 01:00, with a 17 s pause.
+    times = ["2024-01-01 00:59:50", "2024-01-01 00:59:55", "2024-01-01 01:00:03",
+             "2024-01-01 01:00:20", "2024-01-01 01:00:21"]
+    rows = [(i, t, "A", "1", "0", "0") for i, t in enumerate(times)] + [(9, "bad", "A", "1", "0", "0")]
+    df = spark.createDataFrame(rows, "line_no bigint, time string, pid string, x string, y string, z string")
+    df.write.parquet(f"{scratch_dir}/accel_readings.parquet")
+    got = sorted((r.readings, r.duration_s) for r in accel.recording_sessions(spark, scratch_dir).collect())
+    assert got == [(2, 1.0), (3, 13.0)]

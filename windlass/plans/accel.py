@@ -30,6 +30,8 @@ WINDOW = "30 seconds"
 SLIDE = "15 seconds"
 # Rank error of the approximate quantiles: at most 1/ACCURACY of the count.
 QUANTILE_ACCURACY = 10_000
+# Longest pause, in seconds, inside one recording session.
+SESSION_GAP_SECONDS = 10
 # Relative standard deviation of the approximate distinct counts.
 DISTINCT_RSD = 0.01
 
@@ -354,6 +356,75 @@ def window_latest_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def recording_sessions(
+    spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS
+) -> DataFrame:
+    """Per-participant recording sessions: runs of readings with no gap over ``gap_seconds``.
+
+    One row per session: pid, session_start, session_end, readings, duration_s
+    and mean_mag over lines with a pid, a time and a magnitude. Sessions are
+    first cut within each participant's hour of event time, a group bounded by
+    the sampling rate rather than by the participant's share of the data; the
+    pieces are then stitched across hour boundaries on the small table of
+    pieces.
+    """
+    t = with_typed_fields(_lines(spark, root).where(F.col("pid").isNotNull())).select(
+        "pid", "event_time", "mag"
+    )
+    t = t.observe("accel_sessions", F.count(F.lit(1)).alias("lines")).where(
+        F.col("event_time").isNotNull() & F.col("mag").isNotNull()
+    )
+    gap = F.lit(gap_seconds * 1_000_000)
+    us = F.unix_micros("event_time")
+    hour = F.floor(us / F.lit(3_600_000_000)).alias("hour")
+    in_hour = Window.partitionBy("pid", "hour").orderBy("event_time")
+    flagged = t.select("pid", "event_time", "mag", hour).withColumn(
+        "__new",
+        F.when(
+            F.lag("event_time").over(in_hour).isNull()
+            | (us - F.unix_micros(F.lag("event_time").over(in_hour)) > gap),
+            1,
+        ).otherwise(0),
+    )
+    pieces = (
+        flagged.withColumn("__piece", F.sum("__new").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("pid", "hour", "__piece")
+        .agg(
+            F.min("event_time").alias("__start"),
+            F.max("event_time").alias("__end"),
+            F.count(F.lit(1)).alias("__n"),
+            F.sum("mag").alias("__s"),
+        )
+    )
+    by_pid = Window.partitionBy("pid").orderBy("__start", "hour")
+    prev_end = F.lag("__end").over(by_pid)
+    stitched = pieces.withColumn(
+        "__new",
+        F.when(
+            prev_end.isNull() | (F.unix_micros("__start") - F.unix_micros(prev_end) > gap), 1
+        ).otherwise(0),
+    ).withColumn("__session", F.sum("__new").over(by_pid.rowsBetween(Window.unboundedPreceding, 0)))
+    return (
+        stitched.groupBy("pid", "__session")
+        .agg(
+            F.min("__start").alias("session_start"),
+            F.max("__end").alias("session_end"),
+            F.sum("__n").alias("readings"),
+            (F.sum("__s") / F.sum("__n")).alias("mean_mag"),
+        )
+        .select(
+            "pid",
+            "session_start",
+            "session_end",
+            "readings",
+            ((F.unix_micros("session_end") - F.unix_micros("session_start")) / 1e6).alias(
+                "duration_s"
+            ),
+            "mean_mag",
+        )
+    )
+
+
 # --- Result SQL ----------------------------------------------------------------
 
 PARSE_TIME_SQL = f"WITH {TYPED_LINES_SQL} SELECT line_no, t AS event_time FROM typed"
@@ -526,3 +597,19 @@ SELECT pid, window_start, arg_max(readings, batch_id) AS readings,
        arg_max(sum_mag, batch_id) AS sum_mag, max(batch_id) AS last_batch_id
 FROM log GROUP BY pid, window_start
 """
+
+RECORDING_SESSIONS_SQL = f"""
+WITH {TYPED_LINES_SQL}, u AS (
+  SELECT pid, t, mag FROM typed WHERE pid IS NOT NULL AND t IS NOT NULL AND mag IS NOT NULL
+), g AS (
+  SELECT *, CASE WHEN lag(t) OVER (PARTITION BY pid ORDER BY t) IS NULL
+                   OR epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY pid ORDER BY t)) > 10000000
+                 THEN 1 ELSE 0 END AS new
+  FROM u
+), s AS (
+  SELECT *, sum(new) OVER (PARTITION BY pid ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g
+)
+SELECT pid, min(t) AS session_start, max(t) AS session_end, count(*) AS readings,
+       (epoch_us(max(t)) - epoch_us(min(t))) / 1e6 AS duration_s, avg(mag) AS mean_mag
+FROM s GROUP BY pid, sid
+"""
