@@ -142,3 +142,14 @@ def test_csv_inferred_load(spark, root):
     assert out.columns == ["line_no", "time", "pid", "x", "y", "z"]
     assert dict(out.dtypes)["line_no"] in ("int", "bigint")
     assert out.count() == spark.read.parquet(f"{root}/accel_readings.parquet").count()
+
+
+def test_partition_folder_matches_spark(spark, scratch_dir):
+    from windlass.sinks.files import partition_folder
+
+    # Made-up key texts with characters that folder names must escape.
+    values = ["AB1234", "AB1234 ", "a/b", "x:y=z", "50%", "q?*[1]", None]
+    df = spark.createDataFrame([(v, v, 1) for v in values], "k string, copy string, n int")
+    df.write.partitionBy("k").parquet(f"{scratch_dir}/p")
+    written = {os.path.basename(p) for p in glob.glob(f"{scratch_dir}/p/k=*")}
+    assert {partition_folder("k", v) for v in values} == written
