@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windlass.operators.joins import materialize
+
 # Order values per range: bounds the rows one task sorts for one key.
 DEFAULT_SPAN = 1 << 20
 
@@ -100,9 +102,11 @@ def number_within_key(
     """
     keys = _keys(key)
     offsets = numbering_offsets(df, key, order, span=span)
-    numbered = apply_numbering(df, offsets, key, order, out=out, span=span)
     if not total_out:
-        return numbered
+        return apply_numbering(df, offsets, key, order, out=out, span=span)
+    # Read twice (offsets and totals): materialised so ``df`` is counted once.
+    offsets = materialize(offsets)
+    numbered = apply_numbering(df, offsets, key, order, out=out, span=span)
     if not keys:
         return numbered.withColumn(total_out, offsets.select(F.sum("__n")).scalar())
     totals = offsets.groupBy(*keys).agg(F.sum("__n").alias(total_out))

@@ -205,7 +205,10 @@ def chunk_numbers(spark: SparkSession, root: str, size: int = CHUNK_LINES) -> Da
 
 def hot_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of all lines per pid (NULL included) and its rank, to expose skew."""
-    counts = _lines(spark, root).groupBy("pid").agg(F.count(F.lit(1)).alias("lines"))
+    # One row per pid, read three times below: materialised so the lines are scanned once.
+    counts = materialize(
+        _lines(spark, root).groupBy("pid").agg(F.count(F.lit(1)).alias("lines"))
+    )
     total = counts.select(F.sum("lines")).scalar()
     ranked = competition_rank(counts, "lines")
     return ranked.select(
