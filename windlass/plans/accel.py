@@ -11,6 +11,8 @@ distinguish them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -169,17 +171,25 @@ def validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
         "accel_validation", F.count(F.lit(1)).alias("lines"), F.count("reason").alias("rejected")
     )
     valid_path, quarantine_path = f"{work}/valid", f"{work}/quarantine"
-    checked.where(F.col("reason").isNull()).select(
+    valid_rows = checked.where(F.col("reason").isNull()).select(
         "line_no",
         F.col("event_time").alias("time"),
         "pid",
         F.col("x_num").alias("x"),
         F.col("y_num").alias("y"),
         F.col("z_num").alias("z"),
-    ).write.parquet(valid_path)
-    checked.where(F.col("reason").isNotNull()).select(
+    )
+    rejected_rows = checked.where(F.col("reason").isNotNull()).select(
         "line_no", "time", "pid", "x", "y", "z", "reason"
-    ).write.parquet(quarantine_path)
+    )
+    # The two writes are independent jobs; submitted together they share the cluster.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [
+            pool.submit(valid_rows.write.parquet, valid_path),
+            pool.submit(rejected_rows.write.parquet, quarantine_path),
+        ]
+        for f in done:
+            f.result()
     valid = spark.read.parquet(valid_path).select(
         "line_no", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")
     )
