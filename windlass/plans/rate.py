@@ -21,6 +21,7 @@ from windlass.operators.microbatch import (
 from windlass.session import new_work_dir
 from windlass.sinks.files import export_single_json, read_window_log_json
 from windlass.sources.tables import read_table
+from windlass.streaming.windowed_sum import read_latest_totals, start_changelog, windowed_sums
 
 WINDOW = "30 seconds"
 SLIDE = "15 seconds"
@@ -163,10 +164,59 @@ def window_log_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return _publish_and_export(spark, update_log(spark, root), "rate_tumbling_log_export")
 
 
+REPLAY_INTERVAL_SECONDS = 3600
+
+
+def hourly_replay_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the ticks through the real watermarked stream, one batch per delivery hour.
+
+    The ticks are staged by delivery hour; each hour is appended to the watched
+    folder and processed before the next, so every micro-batch is one hour of
+    deliveries. The stream keeps a changelog per batch, and the result is the
+    latest total per 30-second window. It equals the micro-batch model with
+    hour-long intervals, which checks Spark's own watermark against the model on
+    the whole table.
+    """
+    work = new_work_dir(spark, "rate_hourly_replay")
+    ticks = _ticks(spark, root)
+    hour = F.floor(F.unix_micros("delivered_at") / F.lit(REPLAY_INTERVAL_SECONDS * 1_000_000))
+    ticks.withColumn("hour", hour).write.partitionBy("hour").parquet(f"{work}/staged")
+    staged = spark.read.parquet(f"{work}/staged")
+    # One row per delivery hour: bounded by the time span, not by the row count.
+    hours = sorted(r.hour for r in staged.select("hour").distinct().collect())
+    watched, log = f"{work}/watched", f"{work}/changelog"
+
+    def deliver(h: int) -> None:
+        staged.where(F.col("hour") == h).drop("hour").write.mode("append").parquet(watched)
+
+    # The first hour is in place before the stream starts, so it is batch 0.
+    deliver(hours[0])
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        source = spark.readStream.schema(ticks.schema).parquet(watched)
+        query = start_changelog(windowed_sums(source), log, f"{work}/checkpoint")
+        try:
+            query.processAllAvailable()
+            for h in hours[1:]:
+                deliver(h)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    return read_latest_totals(spark, log).select("window_start", "window_end", "total", "last_batch_id")
+
+
 # Shared pieces of the result SQL: delivery batches and the watermark.
-_BATCHES_SQL = """
+def _batches_sql(interval_us: int = 20_000_000) -> str:
+    return f"""
 iv AS (
-  SELECT epoch_us(delivered_at) // 20000000 AS iv, count(*) AS rows,
+  SELECT epoch_us(delivered_at) // {interval_us} AS iv, count(*) AS rows,
          max(epoch_us("timestamp")) AS max_us
   FROM rate_ticks GROUP BY 1
 ), b AS (
@@ -179,9 +229,12 @@ iv AS (
 ), t AS (
   SELECT r.value, epoch_us(r."timestamp") AS ts_us, r."timestamp", r.delivered_at,
          bc.batch_id, bc.cutoff_us
-  FROM rate_ticks r JOIN bc ON epoch_us(r.delivered_at) // 20000000 = bc.iv
+  FROM rate_ticks r JOIN bc ON epoch_us(r.delivered_at) // {interval_us} = bc.iv
 )"""
 
+
+_BATCHES_SQL = _batches_sql()
+
 TUMBLING_WINDOW_SUMS_SQL = """
 SELECT make_timestamp(w) AS window_start, make_timestamp(w + 30000000) AS window_end,
        count(*) AS rows, sum(value)::BIGINT AS total
@@ -228,8 +281,9 @@ SELECT make_timestamp(w) AS window_start, count(*) AS arrived,
 FROM k GROUP BY w
 """
 
-_TUMBLING_LOG_SQL = f"""
-WITH {_BATCHES_SQL}, k AS (
+def _tumbling_log_sql(interval_us: int = 20_000_000) -> str:
+    return f"""
+WITH {_batches_sql(interval_us)}, k AS (
   SELECT ts_us // 30000000 * 30000000 AS w, batch_id, value FROM t
   WHERE cutoff_us IS NULL OR ts_us // 30000000 * 30000000 + 30000000 > cutoff_us
 ), per AS (
@@ -241,6 +295,9 @@ WITH {_BATCHES_SQL}, k AS (
   FROM per
 )"""
 
+
+_TUMBLING_LOG_SQL = _tumbling_log_sql()
+
 _SLIDING_LOG_SQL = f"""
 WITH {_BATCHES_SQL}, s AS (
   SELECT (ts_us // 15000000 - i) * 15000000 AS w, batch_id, value, cutoff_us
@@ -284,3 +341,10 @@ SELECT make_timestamp(w) AS window_start, make_timestamp(w + 30000000) AS window
        arg_max(total, batch_id)::BIGINT AS total, arg_max(kept, batch_id)::BIGINT AS kept
 FROM log GROUP BY w
 """
+
+HOURLY_REPLAY_TOTALS_SQL = f"""
+{_tumbling_log_sql(3_600_000_000)}
+SELECT make_timestamp(w) AS window_start, make_timestamp(w + 30000000) AS window_end,
+       arg_max(total, batch_id)::BIGINT AS total, max(batch_id) AS last_batch_id
+FROM log GROUP BY w
+"""
