@@ -18,7 +18,7 @@ from windlass.operators.microbatch import (
     kept_in_window,
     windowed_update_log,
 )
-from windlass.session import new_work_dir
+from windlass.session import conf_set, new_work_dir
 from windlass.sinks.files import export_single_json, read_window_log_json
 from windlass.sources.tables import read_table
 from windlass.streaming.windowed_sum import read_latest_totals, start_changelog, windowed_sums
@@ -191,10 +191,8 @@ def hourly_replay_totals(spark: SparkSession, root: str) -> DataFrame:
 
     # The first hour is in place before the stream starts, so it is batch 0.
     deliver(hours[0])
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
+    # Extra no-data batches would shift the watermark decisions of a replay.
+    with conf_set(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
         source = spark.readStream.schema(ticks.schema).parquet(watched)
         query = start_changelog(windowed_sums(source), log, f"{work}/checkpoint")
         try:
@@ -204,11 +202,6 @@ def hourly_replay_totals(spark: SparkSession, root: str) -> DataFrame:
                 query.processAllAvailable()
         finally:
             query.stop()
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
     return read_latest_totals(spark, log).select("window_start", "window_end", "total", "last_batch_id")
 
 

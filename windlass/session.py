@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +57,27 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone, so timestamps print and bucket in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@contextmanager
+def conf_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set a session setting for the duration of the block, then restore it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def state_partitions(spark: SparkSession, wanted: int | None = None) -> int:
+    """Partitions for a stream's state: ``wanted``, else the cluster's parallelism.
+
+    A stateful query fixes its partition count at its first start and keeps it
+    in the checkpoint. The batch default (often 200) would make every
+    micro-batch of a small state run hundreds of tasks.
+    """
+    return int(wanted or spark.sparkContext.defaultParallelism)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from windlass.session import conf_set, state_partitions
 from windlass.sinks.files import export_single_json
 from windlass.sources.rate import rate_stream
 
@@ -49,6 +50,12 @@ def windowed_sums(
     return marked.groupBy(*keys, win.alias("window")).agg(*aggs)
 
 
+def _start(writer, spark: SparkSession, partitions: int | None):
+    """Start ``writer`` with the stream's state spread over ``partitions``."""
+    with conf_set(spark, "spark.sql.shuffle.partitions", str(state_partitions(spark, partitions))):
+        return writer.start()
+
+
 def _writer(agg: DataFrame, checkpoint: str | None, trigger: dict | None):
     w = agg.writeStream.outputMode("update")
     if checkpoint:
@@ -64,9 +71,11 @@ def start_memory_log(
     *,
     checkpoint: str | None = None,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Publish the update log as the in-memory table ``name``."""
-    return _writer(agg, checkpoint, trigger).format("memory").queryName(name).start()
+    w = _writer(agg, checkpoint, trigger).format("memory").queryName(name)
+    return _start(w, agg.sparkSession, partitions)
 
 
 def export_memory_log(spark: SparkSession, name: str, path: str) -> None:
@@ -105,6 +114,7 @@ def start_changelog(
     *,
     trigger: dict | None = None,
     query_name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Write each batch's revisions to ``path/batch_id=<id>`` as Parquet.
 
@@ -117,7 +127,7 @@ def start_changelog(
     w = _writer(agg, checkpoint, trigger).foreachBatch(write_batch)
     if query_name:
         w = w.queryName(query_name)
-    return w.start()
+    return _start(w, agg.sparkSession, partitions)
 
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
