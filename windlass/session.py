@@ -37,7 +37,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage"
             )
         root = tempfile.mkdtemp(prefix="windlass-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
