@@ -51,6 +51,7 @@ BATCH_JOBS = [
 
 STREAM_JOBS = [
     (rate.hourly_replay_totals, rate.HOURLY_REPLAY_TOTALS_SQL),
+    (accel.window_replay_totals, accel.WINDOW_REPLAY_TOTALS_SQL),
     (streams.magnitude_stream_job, streams.MAGNITUDE_STREAM_SQL),
     (streams.stream_restart_job, streams.STREAM_RESTART_SQL),
     (streams.partitioned_magnitude_sink, streams.PARTITIONED_SINK_SQL),

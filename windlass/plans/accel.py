@@ -23,7 +23,8 @@ from windlass.operators.microbatch import kept_in_window, ordinal_batches
 from windlass.operators.readings import reject_reason, with_typed_fields
 from windlass.operators.sequence import max_of_earlier, number_within_key
 from windlass.plans.reading_sql import TYPED_LINES_SQL, trim_sql
-from windlass.session import new_work_dir
+from windlass.session import conf_set, new_work_dir
+from windlass.streaming.windowed_sum import read_latest_totals, start_changelog, windowed_sums
 from windlass.sources.tables import read_table
 
 CHUNK_LINES = 500
@@ -32,6 +33,8 @@ WINDOW = "30 seconds"
 SLIDE = "15 seconds"
 # Rank error of the approximate quantiles: at most 1/ACCURACY of the count.
 QUANTILE_ACCURACY = 10_000
+# Micro-batches of the whole-table replay of the per-participant window stream.
+REPLAY_BATCHES = 16
 # Longest pause, in seconds, inside one recording session.
 SESSION_GAP_SECONDS = 10
 # Relative standard deviation of the approximate distinct counts.
@@ -438,6 +441,55 @@ def recording_sessions(
     )
 
 
+def window_replay_totals(
+    spark: SparkSession, root: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Replay every line through the real per-participant window stream.
+
+    Lines are cut in line order into ``batches`` equal runs; each run is
+    appended to the watched folder and processed before the next, so every
+    micro-batch is one run. The stream keeps per-(pid, window) counts and
+    magnitude sums under the 5-second watermark in a changelog, and the result
+    is the latest revision of each. It equals the changelog model with runs of
+    that length, which checks Spark's keyed watermark state on the whole table.
+    """
+    work = new_work_dir(spark, "pid_window_replay")
+    lines = _lines(spark, root)
+    run = F.floor((F.col("seq") - 1) / F.ceil(lines.select(F.count(F.lit(1))).scalar() / batches))
+    staged_path = f"{work}/staged"
+    number_within_key(lines, None, "line_no", out="seq").withColumn(
+        "run", run.cast("bigint")
+    ).drop("seq").write.partitionBy("run").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    # One row per run: at most ``batches``.
+    runs = sorted(r.run for r in staged.select("run").distinct().collect())
+    watched, log = f"{work}/watched", f"{work}/changelog"
+
+    def deliver(k: int) -> None:
+        staged.where(F.col("run") == k).drop("run").write.mode("append").parquet(watched)
+
+    deliver(runs[0])
+    with conf_set(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        typed = with_typed_fields(spark.readStream.schema(lines.schema).parquet(watched))
+        usable = typed.where(
+            F.col("pid").isNotNull() & F.col("event_time").isNotNull() & F.col("mag").isNotNull()
+        )
+        agg = windowed_sums(
+            usable, time="event_time", value="mag", keys=("pid",), count_name="readings"
+        )
+        query = start_changelog(agg, log, f"{work}/checkpoint")
+        try:
+            query.processAllAvailable()
+            for k in runs[1:]:
+                deliver(k)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    return read_latest_totals(spark, log, keys=("pid",)).select(
+        "pid", "window_start", "readings", F.col("total").alias("sum_mag"), "last_batch_id"
+    )
+
+
 # --- Result SQL ----------------------------------------------------------------
 
 PARSE_TIME_SQL = f"WITH {TYPED_LINES_SQL} SELECT line_no, t AS event_time FROM typed"
@@ -581,9 +633,10 @@ SELECT p.pid, p.sample_hz AS declared_hz, coalesce(per.lines, 0) AS lines,
 FROM participants p LEFT JOIN per ON p.pid = per.pid
 """
 
-MAGNITUDE_WINDOW_CHANGELOG_SQL = f"""
+def _changelog_sql(batch_rows: str = "500") -> str:
+    return f"""
 WITH {TYPED_LINES_SQL}, s AS (
-  SELECT *, (row_number() OVER (ORDER BY line_no) - 1) // 500 AS b FROM typed
+  SELECT *, (row_number() OVER (ORDER BY line_no) - 1) // ({batch_rows}) AS b FROM typed
 ), u AS (
   SELECT pid, t, mag, b FROM s WHERE pid IS NOT NULL AND t IS NOT NULL AND mag IS NOT NULL
 ), bm AS (
@@ -604,6 +657,9 @@ SELECT pid, make_timestamp(w) AS window_start, b AS batch_id,
 FROM per
 """
 
+
+MAGNITUDE_WINDOW_CHANGELOG_SQL = _changelog_sql()
+
 WINDOW_LATEST_STATS_SQL = f"""
 WITH log AS ({MAGNITUDE_WINDOW_CHANGELOG_SQL})
 SELECT pid, window_start, arg_max(readings, batch_id) AS readings,
@@ -626,3 +682,10 @@ SELECT pid, min(t) AS session_start, max(t) AS session_end, count(*) AS readings
        (epoch_us(max(t)) - epoch_us(min(t))) / 1e6 AS duration_s, avg(mag) AS mean_mag
 FROM s GROUP BY pid, sid
 """
+
+WINDOW_REPLAY_TOTALS_SQL = f"""
+WITH log AS ({_changelog_sql("SELECT ceil(count(*) / 16.0)::BIGINT FROM accel_readings")})
+SELECT pid, window_start, arg_max(readings, batch_id) AS readings,
+       arg_max(sum_mag, batch_id) AS sum_mag, max(batch_id) AS last_batch_id
+FROM log GROUP BY pid, window_start
+"""
