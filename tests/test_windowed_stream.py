@@ -50,7 +50,9 @@ def _replay_memory(spark, scratch, rows_by_batch, slide=None, name="replay_log")
 
 
 def test_stream_late_rows(spark, scratch_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
     got, batches = _replay_memory(spark, scratch_dir, _split(late_rows()))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert len(got) == 8
     assert batches == [0, 1, 2, 3]
     final = {}
