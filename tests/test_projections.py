@@ -2,7 +2,13 @@
 
 import pytest
 
-from windlass.operators.projections import cast_double, cast_timestamp, project_columns, split_by_key
+from windlass.operators.projections import (
+    cast_double,
+    cast_timestamp,
+    first_rows,
+    project_columns,
+    split_by_key,
+)
 
 
 @pytest.fixture()
@@ -35,3 +41,8 @@ def test_strict_cast_fails_on_bad_text(lines):
         cast_double(lines, ["x"], strict=True).collect()
     ok = lines.where("id IN ('1', '3', '4')")
     assert cast_double(ok, ["x"], strict=True).count() == 3
+
+
+def test_first_rows_in_order(lines):
+    assert [r.id for r in first_rows(lines, 2, ["id"]).collect()] == ["1", "2"]
+    assert first_rows(lines, 10, ["id"]).count() == 4

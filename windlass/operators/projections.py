@@ -15,6 +15,14 @@ def project_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols)
 
 
+def first_rows(df: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows by ``order_by``: a top-n, planned as one sorted take.
+
+    Without ``order_by`` the rows are whichever arrive first, as with ``head``.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def split_by_key(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     """Rows whose ``column`` equals one of ``keys`` exactly (NULL matches nothing).
 

@@ -20,6 +20,7 @@ from windlass.functions.parsing import time_encoding
 from windlass.operators.aggregates import competition_rank, distinct_keys, profile_columns
 from windlass.operators.joins import join_bounded, materialize
 from windlass.operators.microbatch import kept_in_window, ordinal_batches
+from windlass.operators.projections import first_rows
 from windlass.operators.readings import reject_reason, with_typed_fields
 from windlass.operators.sequence import max_of_earlier, number_within_key
 from windlass.plans.reading_sql import TYPED_LINES_SQL, trim_sql
@@ -76,7 +77,7 @@ def profile(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` lines of the export in line order (a top-n, not a scan cap)."""
-    return _lines(spark, root).orderBy("line_no").limit(n)
+    return first_rows(_lines(spark, root), n, ["line_no"])
 
 
 def axis_sums_by_pid(spark: SparkSession, root: str) -> DataFrame:
