@@ -3,7 +3,7 @@
 A file stream reads whatever files are new at each trigger. Writing one
 delivery batch, then waiting until the query has processed it, makes every
 micro-batch exactly one recorded batch, so a replay reproduces the watermark
-decisions of the original run. Extra no-data batches would shift those
+decisions of the recorded run. Extra no-data batches would shift those
 decisions, so a replayed query must be started with
 ``spark.sql.streaming.noDataMicroBatches.enabled`` set to false (see
 :func:`replay_session_settings`).
