@@ -82,9 +82,9 @@ def test_json_export_refuses_to_overwrite(spark, scratch_dir):
         export_single_json(df, f"{scratch_dir}/j")
 
 
-@pytest.fixture(scope="module")
-def root():
-    return f"{data_root()}/sf0.001"
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def root(request):
+    return f"{data_root()}/{request.param}"
 
 
 def test_quantiles_within_rank_error(spark, root):
