@@ -74,9 +74,10 @@ def components(links: DataFrame) -> DataFrame:
     before = _mark(links)
     while before[0]:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")), "components")
         up = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        low = up.groupBy("u").agg(F.min("v").alias("m"))
+        up = stored(up, "components")
+        low = stored(up.groupBy("u").agg(F.min("v").alias("m")), "components")
         down = (
             up.join(low, "u")
             .select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("x"))

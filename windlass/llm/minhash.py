@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windlass.llm.components import components, forest_links
+from windlass.llm.components import components
 from windlass.llm.stored import stored
 from windlass.llm.texts import flat, mixed, ranges, shingle_sets, slices
 from windlass.sources.tables import read_table
@@ -71,7 +71,8 @@ def signatures(sets: np.ndarray, offsets: np.ndarray, size: int = SIGNATURE) ->
     return best
 
 
-def _bands(signature: np.ndarray, rows: int) -> np.ndarray:
+def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
+    """A key per band of ``rows`` signature entries."""
     count = signature.shape[1] // rows
     weights = mixed(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
     parts = signature[:, :count * rows].reshape(len(signature), count, rows)
@@ -93,7 +94,7 @@ def sketches(docs: DataFrame, words: int, rows: int, size: int = SIGNATURE) -> D
             for a, b in slices(at):
                 sets, edge = shingle_sets(data[at[a]:at[b]], at[a:b + 1] - at[a], words)
                 empty = np.diff(edge) == 0
-                bands = _bands(signatures(sets, edge, size), rows).view(np.int64)
+                bands = band_keys(signatures(sets, edge, size), rows).view(np.int64)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.arange(b - a + 1) * bands.shape[1], pa.int32()), pa.array(bands.reshape(-1))
                 )
@@ -189,22 +190,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, siz
     texts = docs.select("doc_id", "text")
     rows = stored(sketches(texts, words, band_rows(threshold, size), size), "near-duplicates")
     known = rows.where("doc_id is not null and set_key is not null")
-    classes = known.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.max("n_shingles").alias("n_shingles"))
+    classes = stored(
+        known.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.max("n_shingles").alias("n_shingles")),
+        "near-duplicates",
+    )
 
     banded = known.select("set_key", F.explode("bands").alias("band"))
-    shared = (
+    hubs = stored(
         banded.groupBy("band").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("other")).where("hub < other")
+        .select("band", "hub"),
+        "near-duplicates",
     )
     hoods = components(
-        forest_links(banded.join(shared.select("band", "hub"), "band").where("set_key > hub").select(
-            F.col("set_key").alias("u"), F.col("hub").alias("v")))
+        banded.join(hubs, "band").select(F.col("set_key").alias("u"), F.col("hub").alias("v"))
     )
 
     members = stored(
         hoods.select(F.col("node").alias("set_key"), F.col("component").alias("hood")).join(classes, "set_key"),
         "near-duplicates",
     )
-    blocks = members.groupBy("hood").agg(F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).alias("blocks"))
+    blocks = stored(
+        members.groupBy("hood").agg(F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).alias("blocks")),
+        "near-duplicates",
+    )
     block = F.pmod(F.xxhash64("rep"), F.col("blocks"))
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
         F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: x != F.col("block"))
@@ -221,8 +229,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, siz
     )
     groups = components(_verified(candidates, words, threshold))
 
-    classes = classes.join(groups, classes.rep == groups.node, "left").select(
-        "set_key", F.coalesce("component", "rep").alias("class_component")
+    classes = stored(
+        classes.join(groups, classes.rep == groups.node, "left").select(
+            "set_key", F.coalesce("component", "rep").alias("class_component")
+        ),
+        "near-duplicates",
     )
     component = F.least(F.coalesce("class_component", "doc_id"), F.col("doc_id"))
     return (

@@ -80,10 +80,11 @@ def findings(docs: DataFrame, owner: str = "source", repository: str = "doc_id")
         .where(F.length("value") >= least)
         .withColumn("hash", F.sha2("value", 256))
     )
-    spread = (
+    spread = stored(
         spans.groupBy("hash", "owner", "repository").agg(F.lit(1))
         .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
-        .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+        .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")),
+        "secrets",
     )
     varied = F.size(F.array_distinct(F.split("value", ""))) >= LIVE_CHARACTERS
     verdict = (

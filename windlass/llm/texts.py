@@ -81,19 +81,20 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word, in text order, and the row of each; A-Z count as a-z."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+def word_spans(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends, in text order; no word crosses rows."""
     inside = is_word[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
-    before = np.empty(len(data), bool)
-    before[0], before[1:] = False, inside[:-1]
+    before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
+    before[1:], after[:-1] = inside[:-1], inside[1:]
     starts = np.flatnonzero(inside & (first[:-1] | ~before))
-    after = np.empty(len(data), bool)
-    after[-1], after[:-1] = False, inside[1:]
-    ends = np.flatnonzero(inside & (first[1:] | ~after)) + 1
+    return starts, np.flatnonzero(inside & (first[1:] | ~after)) + 1
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash per word between white space, in text order, and the row of each; A-Z count as a-z."""
+    starts, ends = word_spans(data, offsets)
     return span_hashes(LOWER_ASCII[data], starts, ends), np.searchsorted(offsets, starts, "right") - 1
 
 
