@@ -8,6 +8,8 @@ Everything here is DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,9 +74,11 @@ def fingerprint(sketch: Column) -> Column:
     return F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add ``next_<column>`` from the next row by doc_id; the last row gets the first's.
 
+    ``prepare`` adds the columns that cost work, once for each row.
+
     Rows are sorted within ranges of doc_id, and each range's last row takes
     the head of the following range, so no task orders the whole table. Rows
     with equal doc_id follow one another by their columns; null comes first.
@@ -90,11 +94,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     row = F.struct("doc_id", *columns)
 
     first_ids = stored(ranged.groupBy("range").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    heads = (
-        ranged.join(F.broadcast(first_ids), "range")
-        .where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-        .groupBy("range").agg(F.min(row).alias("head"))
-    )
+    first_rows = ranged.join(F.broadcast(first_ids), "range").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+    heads = prepare(first_rows.repartition("range")).groupBy("range").agg(F.min(row).alias("head"))
     order = Window.orderBy("range")
     around = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     follows = first_ids.select(
@@ -102,10 +103,10 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     )
     heads = follows.join(heads.withColumnRenamed("range", "following"), "following").select("range", "head")
     inside = Window.partitionBy("range").orderBy("doc_id", *columns)
-    after = ranged.withColumn("after", F.lead(row).over(inside))
+    after = prepare(ranged).withColumn("after", F.lead(row).over(inside))
     following = F.coalesce("after", "head")
     return after.join(heads, "range").select(
-        *docs.columns, *(following[c].alias(f"next_{c}") for c in columns)
+        "doc_id", *columns, *(following[c].alias(f"next_{c}") for c in columns)
     )
 
 
@@ -116,7 +117,7 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     start of the next document. A null text counts as empty.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(with_sketch(texts, "text", "sketch"), ["text", "sketch"])
+    rows = with_next(texts, ["text", "sketch"], lambda df: with_sketch(df, "text", "sketch"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(
         F.substr("text", F.lit(1), F.length("text") - half), F.substr("next_text", F.lit(1), half)
