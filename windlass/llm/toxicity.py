@@ -24,7 +24,7 @@ BUCKETS = 1 << 20
 #: Longer words also count by their first bytes, which inflected forms share.
 STEM_BYTES = (6, 8)
 #: Labelled documents to fit on, at most.
-SAMPLE_DOCUMENTS = 10_000
+SAMPLE_DOCUMENTS = 5_000
 #: Documents that must have a word before it gets a weight.
 LEAST_DOCUMENTS = 4
 L1 = 5e-4

@@ -149,6 +149,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         store, base = fs.FileSystem.from_uri(folder)
+        store.create_dir(base, recursive=True)
         name, bundle, count, places = "", None, 0, []
 
         def out() -> Iterator[pa.RecordBatch]:
