@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from windlass.plans import accel, streams
+from windlass.plans import accel, rate, streams
 from windlass.sinks.files import export_single_csv, export_single_json
-from windlass.sources.csv import stage_csv
+from windlass.sources.csv import read_csv_glob, stage_csv
 from windlass.streaming.magnitude import (
     MAGNITUDE_SCHEMA,
     magnitude_stream,
@@ -153,3 +153,31 @@ def test_partition_folder_matches_spark(spark, scratch_dir):
     df.write.partitionBy("k").parquet(f"{scratch_dir}/p")
     written = {os.path.basename(p) for p in glob.glob(f"{scratch_dir}/p/k=*")}
     assert {partition_folder("k", v) for v in values} == written
+
+
+def test_empty_null_and_padded_codes_stay_apart(spark, scratch_dir):
+    # Made-up lines whose participant codes differ only in emptiness and spaces.
+    codes = ["", None, "A ", "A"]
+    lines = spark.createDataFrame([("0", c, "3", "4", "0") for c in codes], "time string, pid string, x string, y string, z string")
+    stage_csv(lines, f"{scratch_dir}/in")
+    for part in ("first", "restarted"):
+        stream = magnitude_stream(spark, f"{scratch_dir}/in")
+        run_to_completion(start_csv_sink(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck", trigger={"availableNow": True}))
+        want = sorted(map(str, codes * (1 if part == "first" else 2)))
+        got = read_csv_sink(spark, f"{scratch_dir}/out").collect()
+        assert sorted(str(r.pid) for r in got) == want and {r.mag for r in got} == {5.0}
+        if part == "first":
+            stage_csv(lines, f"{scratch_dir}/in", mode="append")
+    export_single_csv(read_csv_glob(spark, f"{scratch_dir}/out", exact=True), f"{scratch_dir}/export", exact=True)
+    assert len(glob.glob(f"{scratch_dir}/export/part-*.csv")) == 1
+    assert sorted(str(r["_c1"]) for r in read_csv_glob(spark, f"{scratch_dir}/export", exact=True).collect()) == want
+
+
+def test_stream_restarts_between_slices_without_changing_the_log(spark, small_root, monkeypatch):
+    def log(slices):
+        monkeypatch.setattr(rate, "DELIVERY_SLICES", slices)
+        return sorted(map(tuple, rate.streamed_update_log(spark, small_root).collect()))
+
+    assert log(1) == log(3) == sorted(
+        (r.window_start, r.window_end, r.batch_id, r.kept, r.total) for r in rate.update_log(spark, small_root).collect()
+    )

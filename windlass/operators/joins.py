@@ -5,12 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from windlass.session import checkpoint_root
-
-# Rows up to which a materialised side is shipped to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+from windlass.session import checkpoint_root, new_work_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -23,27 +19,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_side(df: DataFrame, *, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise a small derived table and mark it for broadcast if it is small.
+def bounded_side(df: DataFrame) -> DataFrame:
+    """Store a small derived table as Parquet, so that joins know its size in bytes.
 
-    Above ``max_rows`` the table is returned unmarked, so joins with it fall
-    back to a shuffle.
-    """
-    df = materialize(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def join_bounded(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``big`` with a derived ``small`` side, broadcasting it only if small.
-
-    ``small`` is materialised and counted first; beyond ``max_rows`` the join is
-    left to Spark's shuffle strategies.
+    Spark then broadcasts it below ``spark.sql.autoBroadcastJoinThreshold`` and
+    shuffles it beyond.
     """
-    return big.join(bounded_side(small, max_rows=max_rows), on, how)
+    path = f"{new_work_dir(df.sparkSession, 'derived')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``big`` with a derived ``small`` side that is computed once and stored."""
+    return big.join(bounded_side(small), on, how)

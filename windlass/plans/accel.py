@@ -24,7 +24,8 @@ from windlass.operators.projections import first_rows
 from windlass.operators.readings import reject_reason, with_typed_fields
 from windlass.operators.sequence import max_of_earlier, number_within_key
 from windlass.plans.reading_sql import TYPED_LINES_SQL, trim_sql
-from windlass.session import conf_set, new_work_dir
+from windlass.session import new_work_dir
+from windlass.streaming.replay import run_deliveries
 from windlass.streaming.windowed_sum import read_latest_totals, start_changelog, windowed_sums
 from windlass.sources.tables import read_table
 
@@ -207,12 +208,12 @@ def chunk_numbers(spark: SparkSession, root: str, size: int = CHUNK_LINES) -> Da
     """Number each pid's lines in arrival order and cut them into chunks of ``size``."""
     lines = _lines(spark, root).where(F.col("pid").isNotNull()).select("line_no", "pid")
     numbered = number_within_key(lines, "pid", "line_no", out="seq", total_out="__total")
-    chunk = (F.floor((F.col("seq") - 1) / F.lit(size)) + 1).cast("int")
+    chunk = F.floor((F.col("seq") - 1) / F.lit(size)) + 1
     return numbered.select(
         "line_no",
         "pid",
         F.col("seq").cast("bigint").alias("seq"),
-        chunk.alias("chunk_no"),
+        chunk.cast("int").alias("chunk_no"),
         (chunk * F.lit(size) <= F.col("__total")).alias("full"),
     )
 
@@ -456,7 +457,8 @@ def window_replay_totals(
     """
     work = new_work_dir(spark, "pid_window_replay")
     lines = _lines(spark, root)
-    run = F.floor((F.col("seq") - 1) / F.ceil(lines.select(F.count(F.lit(1))).scalar() / batches))
+    size = max(1, -(-lines.count() // batches))
+    run = F.floor((F.col("seq") - 1) / F.lit(size))
     staged_path = f"{work}/staged"
     number_within_key(lines, None, "line_no", out="seq").withColumn(
         "run", run.cast("bigint")
@@ -465,27 +467,20 @@ def window_replay_totals(
     # One row per run: at most ``batches``.
     runs = sorted(r.run for r in staged.select("run").distinct().collect())
     watched, log = f"{work}/watched", f"{work}/changelog"
-
-    def deliver(k: int) -> None:
-        staged.where(F.col("run") == k).drop("run").write.mode("append").parquet(watched)
-
-    deliver(runs[0])
-    with conf_set(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-        typed = with_typed_fields(spark.readStream.schema(lines.schema).parquet(watched))
-        usable = typed.where(
-            F.col("pid").isNotNull() & F.col("event_time").isNotNull() & F.col("mag").isNotNull()
-        )
-        agg = windowed_sums(
-            usable, time="event_time", value="mag", keys=("pid",), count_name="readings"
-        )
-        query = start_changelog(agg, log, f"{work}/checkpoint")
-        try:
-            query.processAllAvailable()
-            for k in runs[1:]:
-                deliver(k)
-                query.processAllAvailable()
-        finally:
-            query.stop()
+    if not runs:
+        return window_latest_stats(spark, root)
+    staged.limit(0).drop("run").write.parquet(watched)
+    typed = with_typed_fields(spark.readStream.schema(lines.schema).parquet(watched))
+    usable = typed.where(
+        F.col("pid").isNotNull() & F.col("event_time").isNotNull() & F.col("mag").isNotNull()
+    )
+    agg = windowed_sums(usable, time="event_time", value="mag", keys=("pid",), count_name="readings")
+    run_deliveries(
+        spark,
+        (staged.where(F.col("run") == k).drop("run") for k in runs),
+        watched,
+        lambda: start_changelog(agg, log, f"{work}/checkpoint", trigger={"availableNow": True}),
+    )
     return read_latest_totals(spark, log, keys=("pid",)).select(
         "pid", "window_start", "readings", F.col("total").alias("sum_mag"), "last_batch_id"
     )

@@ -9,24 +9,33 @@ and recompute the stream's update log, its late drops and its latest totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from windlass.operators.joins import bounded_side
 from windlass.operators.microbatch import (
     assign_delivery_batches,
     delivery_batches,
     kept_in_window,
     windowed_update_log,
 )
-from windlass.session import conf_set, new_work_dir
+from windlass.session import new_work_dir
 from windlass.sinks.files import export_single_json, read_window_log_json
 from windlass.sources.tables import read_table
-from windlass.streaming.windowed_sum import read_latest_totals, start_changelog, windowed_sums
+from windlass.streaming.replay import run_deliveries
+from windlass.streaming.windowed_sum import (
+    read_changelog,
+    read_latest_totals,
+    start_changelog,
+    windowed_sums,
+)
 
 WINDOW = "30 seconds"
 SLIDE = "15 seconds"
 TRIGGER_SECONDS = 20
 DELAY_SECONDS = 5
+# Runs in which the recorded ticks reach the stream, one micro-batch each.
+DELIVERY_SLICES = 4
 
 
 def _ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -109,6 +118,64 @@ def update_log(spark: SparkSession, root: str, slide: str | None = None) -> Data
     )
 
 
+def streamed_update_log(spark: SparkSession, root: str, slide: str | None = None) -> DataFrame:
+    """The update log as a watermarked stream of the ticks writes it.
+
+    The ticks are delivered in a few slices of whole trigger intervals, each run
+    from the checkpoint the last one left. A tick counts for the trigger that
+    took it and is dropped by the watermark that trigger had; the stream reports
+    each window's sum per trigger in update mode, and a retried batch replaces
+    its own rows. Running totals are taken from that changelog and stored. The
+    result does not depend on the number of slices.
+    """
+    work = new_work_dir(spark, "rate_stream")
+    watched, changes = f"{work}/watched", f"{work}/changelog"
+    ticks = _ticks(spark, root)
+    triggers = bounded_side(
+        delivery_batches(ticks, interval_seconds=TRIGGER_SECONDS, delay_seconds=DELAY_SECONDS).select(
+            "interval", F.col("batch_id").alias("trigger_id"), "drop_cutoff"
+        )
+    )
+    shares = [i / DELIVERY_SLICES for i in range(1, DELIVERY_SLICES)]
+    cuts = triggers.agg(F.percentile_approx("interval", shares)).first()[0]
+    if cuts is None:
+        return update_log(spark, root, slide)
+    edges = [None, *sorted(set(cuts)), None]
+
+    def delivery(after: int | None, to: int | None) -> DataFrame:
+        def end(interval: int) -> Column:
+            return F.timestamp_micros(F.lit((interval + 1) * TRIGGER_SECONDS * 1_000_000))
+
+        part = ticks if after is None else ticks.where(F.col("delivered_at") >= end(after))
+        return part if to is None else part.where(F.col("delivered_at") < end(to))
+
+    ticks.limit(0).write.parquet(watched)
+    source = spark.readStream.schema(ticks.schema).parquet(watched)
+    interval = F.floor(F.unix_micros("delivered_at") / F.lit(TRIGGER_SECONDS * 1_000_000))
+    win = F.window("timestamp", WINDOW, slide) if slide else F.window("timestamp", WINDOW)
+    sums = (
+        source.withWatermark("timestamp", f"{DELAY_SECONDS} seconds")
+        .withColumn("interval", interval)
+        .join(triggers, "interval")
+        .select(win.alias("window"), "trigger_id", "drop_cutoff", "value")
+        .where(kept_in_window(F.col("window.end")))
+        .groupBy("window", "trigger_id")
+        .agg(F.sum("value").alias("change"), F.count(F.lit(1)).alias("rows"))
+    )
+    run_deliveries(
+        spark,
+        (delivery(*pair) for pair in zip(edges[:-1], edges[1:])),
+        watched,
+        lambda: start_changelog(sums, changes, f"{work}/checkpoint", trigger={"availableNow": True}),
+    )
+    running = Window.partitionBy("window_start").orderBy("trigger_id").rowsBetween(Window.unboundedPreceding, 0)
+    read_changelog(spark, changes).select(
+        "window_start", "window_end", F.col("trigger_id").alias("batch_id"),
+        F.sum("rows").over(running).alias("kept"), F.sum("change").over(running).alias("total"),
+    ).write.parquet(f"{work}/log")
+    return spark.read.parquet(f"{work}/log")
+
+
 def _latest(log: DataFrame) -> DataFrame:
     return log.groupBy("window_start", "window_end").agg(
         F.max_by("total", "batch_id").alias("total"),
@@ -119,7 +186,7 @@ def _latest(log: DataFrame) -> DataFrame:
 
 def window_latest_totals(spark: SparkSession, root: str) -> DataFrame:
     """Final total per tumbling window: the latest revision in the update log."""
-    return _latest(update_log(spark, root))
+    return _latest(streamed_update_log(spark, root))
 
 
 def sliding_latest_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -151,12 +218,12 @@ def tumbling_sum_job(spark: SparkSession, root: str) -> DataFrame:
     The log is the one a 20-second-trigger stream of the ticks emits; the
     returned rows are read back from the export.
     """
-    return _publish_and_export(spark, update_log(spark, root), "rate_tumbling_log")
+    return _publish_and_export(spark, streamed_update_log(spark, root), "rate_tumbling_log")
 
 
 def sliding_sum_job(spark: SparkSession, root: str) -> DataFrame:
     """Sliding-window update log, published as a view and exported as one JSON file."""
-    return _publish_and_export(spark, update_log(spark, root, SLIDE), "rate_sliding_log")
+    return _publish_and_export(spark, streamed_update_log(spark, root, SLIDE), "rate_sliding_log")
 
 
 def window_log_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
@@ -184,24 +251,17 @@ def hourly_replay_totals(spark: SparkSession, root: str) -> DataFrame:
     staged = spark.read.parquet(f"{work}/staged")
     # One row per delivery hour: bounded by the time span, not by the row count.
     hours = sorted(r.hour for r in staged.select("hour").distinct().collect())
+    if not hours:
+        return window_latest_totals(spark, root).drop("kept")
     watched, log = f"{work}/watched", f"{work}/changelog"
-
-    def deliver(h: int) -> None:
-        staged.where(F.col("hour") == h).drop("hour").write.mode("append").parquet(watched)
-
-    # The first hour is in place before the stream starts, so it is batch 0.
-    deliver(hours[0])
-    # Extra no-data batches would shift the watermark decisions of a replay.
-    with conf_set(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-        source = spark.readStream.schema(ticks.schema).parquet(watched)
-        query = start_changelog(windowed_sums(source), log, f"{work}/checkpoint")
-        try:
-            query.processAllAvailable()
-            for h in hours[1:]:
-                deliver(h)
-                query.processAllAvailable()
-        finally:
-            query.stop()
+    ticks.limit(0).write.parquet(watched)
+    agg = windowed_sums(spark.readStream.schema(ticks.schema).parquet(watched))
+    run_deliveries(
+        spark,
+        (staged.where(F.col("hour") == h).drop("hour") for h in hours),
+        watched,
+        lambda: start_changelog(agg, log, f"{work}/checkpoint", trigger={"availableNow": True}),
+    )
     return read_latest_totals(spark, log).select("window_start", "window_end", "total", "last_batch_id")
 
 

@@ -48,7 +48,7 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     Each run gets its own folder, so nothing earlier is overwritten or deleted.
     """
     path = f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
+    if _is_local(spark) and ("://" not in path or path.startswith("file:")):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 

@@ -72,14 +72,14 @@ def start_fanout(
     return streams
 
 
-def wait_until_ready(streams: list[KeyedStream], timeout_s: float = 120.0) -> list[tuple]:
+def wait_until_ready(streams: list[KeyedStream], timeout_s: float | None = None) -> list[tuple]:
     """Wait until every stream waits for data; return each one's status row then.
 
     A waiting stream still polls its source now and then, so each row is taken
     at a moment its stream reports ready. Raises if a stream fails, stops or is
-    not ready before the deadline.
+    not ready before a deadline that the caller sets.
     """
-    deadline = time.monotonic() + timeout_s
+    deadline = float("inf") if timeout_s is None else time.monotonic() + timeout_s
     rows = []
     for s in streams:
         polls = 0

@@ -11,11 +11,14 @@ decisions, so a replayed query must be started with
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from windlass.session import conf_set
+from windlass.streaming.magnitude import run_to_completion
+
 
 def replay_session_settings(spark: SparkSession) -> None:
     """Turn off no-data micro-batches before a replayed query starts."""
@@ -27,3 +30,18 @@ def feed_batches(query: StreamingQuery, batches: Iterable[DataFrame], watched: s
     for batch in batches:
         batch.coalesce(1).write.mode("append").parquet(watched)
         query.processAllAvailable()
+
+
+def run_deliveries(
+    spark: SparkSession, deliveries: Iterable[DataFrame], watched: str, start: Callable[[], StreamingQuery]
+) -> None:
+    """Append each delivery while the stream is stopped, then run it on its checkpoint.
+
+    ``start`` starts the query with an ``availableNow`` trigger. The stream never
+    sees half a delivery, however many files it has, and each one is a
+    micro-batch. Every run but the first is a restart from the checkpoint.
+    """
+    with conf_set(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        for delivery in deliveries:
+            delivery.write.mode("append").parquet(watched)
+            run_to_completion(start())
