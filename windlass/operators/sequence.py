@@ -7,7 +7,8 @@ consecutive values. Per-range counts (or maxima) are small, so their running
 totals over the ranges are cheap; every row then only needs a window over its
 own (key, range) group, which holds at most ``span`` rows when ``order`` is
 unique within the key. The join and the window share one hash partitioning on
-(key, range), so the big side is shuffled once.
+(key, range), so the big side is shuffled once. NULL keys are a group too: both
+steps use a text form of the key that is never NULL.
 """
 
 from __future__ import annotations
@@ -17,10 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windlass.operators.joins import materialize
-
 # Order values per range: bounds the rows one task sorts for one key.
-DEFAULT_SPAN = 1 << 20
+DEFAULT_SPAN = 1 << 16
 
 _RANGE = "__range"
 
@@ -31,11 +30,19 @@ def _keys(key: str | Sequence[str] | None) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys``, treating NULL keys as equal (a NULL key is a group too)."""
-    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
-    return left.join(renamed, cond, "inner").drop(*[f"__r_{k}" for k in keys])
+def _places(keys: list[str]) -> list[str]:
+    """The columns that place a row in its group: one per key, and the range."""
+    return [*(f"__key_{k}" for k in keys), _RANGE]
+
+
+def _with_places(df: DataFrame, keys: list[str]) -> DataFrame:
+    text = {f"__key_{k}": F.coalesce(F.concat(F.lit("="), F.col(k).cast("string")), F.lit("")) for k in keys}
+    return df.withColumns(text) if keys else df
+
+
+def _joined(ranged: DataFrame, per_range: DataFrame, keys: list[str]) -> DataFrame:
+    """``ranged`` with the values of each row's (key, range); NULL keys are equal."""
+    return _with_places(ranged, keys).join(_with_places(per_range, keys).drop(*keys), _places(keys))
 
 
 def _with_range(df: DataFrame, order: str, span: int) -> DataFrame:
@@ -45,24 +52,19 @@ def _with_range(df: DataFrame, order: str, span: int) -> DataFrame:
 def numbering_offsets(
     df: DataFrame, key: str | Sequence[str] | None, order: str, *, span: int = DEFAULT_SPAN
 ) -> DataFrame:
-    """Per (key, range of ``order``): rows in the range and rows in earlier ranges.
+    """Per (key, range of ``order``): rows in the range, in earlier ranges and in all.
 
-    Columns: the keys, ``__range``, ``__n`` and ``__offset``. The table has one
-    row per non-empty range of a key, so it is small next to ``df``; summing
-    ``__n`` per key gives each key's row count without another scan.
+    Columns: the keys, ``__range``, ``__n``, ``__offset`` and ``__rows``. The table
+    has one row per non-empty range of a key, so it is small next to ``df``.
     """
     keys = _keys(key)
     counts = _with_range(df, order, span).groupBy(*keys, _RANGE).agg(
         F.count(F.lit(1)).alias("__n")
     )
     by_key = Window.partitionBy(*keys).orderBy(_RANGE)
-    return counts.withColumn(
-        "__offset",
-        F.coalesce(
-            F.sum("__n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
+    earlier = F.sum("__n").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+    every = F.sum("__n").over(by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return counts.withColumn("__offset", F.coalesce(earlier, F.lit(0))).withColumn("__rows", every)
 
 
 def apply_numbering(
@@ -72,17 +74,17 @@ def apply_numbering(
     order: str,
     *,
     out: str = "seq",
+    total_out: str | None = None,
     span: int = DEFAULT_SPAN,
 ) -> DataFrame:
     """Number ``df``'s rows with offsets from :func:`numbering_offsets` of the same rows."""
     keys = _keys(key)
-    joined = _join_null_safe(
-        _with_range(df, order, span), offsets.select(*keys, _RANGE, "__offset"), [*keys, _RANGE]
-    )
-    local = Window.partitionBy(*keys, _RANGE).orderBy(order)
-    return joined.withColumn(out, F.row_number().over(local) + F.col("__offset")).drop(
-        _RANGE, "__offset"
-    )
+    joined = _joined(_with_range(df, order, span), offsets.drop("__n"), keys)
+    local = Window.partitionBy(*_places(keys)).orderBy(order)
+    numbered = joined.withColumn(out, F.row_number().over(local) + F.col("__offset"))
+    if total_out:
+        numbered = numbered.withColumn(total_out, F.col("__rows"))
+    return numbered.drop(*_places(keys), "__offset", "__rows")
 
 
 def number_within_key(
@@ -100,17 +102,8 @@ def number_within_key(
     an arbitrary order). With ``key=None`` the numbering is global. When
     ``total_out`` is given, the key's row count is added as well.
     """
-    keys = _keys(key)
     offsets = numbering_offsets(df, key, order, span=span)
-    if not total_out:
-        return apply_numbering(df, offsets, key, order, out=out, span=span)
-    # Read twice (offsets and totals): materialised so ``df`` is counted once.
-    offsets = materialize(offsets)
-    numbered = apply_numbering(df, offsets, key, order, out=out, span=span)
-    if not keys:
-        return numbered.withColumn(total_out, offsets.select(F.sum("__n")).scalar())
-    totals = offsets.groupBy(*keys).agg(F.sum("__n").alias(total_out))
-    return _join_null_safe(numbered, totals, keys)
+    return apply_numbering(df, offsets, key, order, out=out, total_out=total_out, span=span)
 
 
 def max_of_earlier(
@@ -133,9 +126,9 @@ def max_of_earlier(
     carry = range_max.withColumn(
         "__carry", F.max("__max").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
     ).drop("__max")
-    joined = _join_null_safe(ranged, carry, [*keys, _RANGE])
-    local = Window.partitionBy(*keys, _RANGE).orderBy(order).rowsBetween(
+    joined = _joined(ranged, carry, keys)
+    local = Window.partitionBy(*_places(keys)).orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1
     )
     earlier: Column = F.greatest(F.max(value).over(local), F.col("__carry"))
-    return joined.withColumn(out, earlier).drop(_RANGE, "__carry")
+    return joined.withColumn(out, earlier).drop(*_places(keys), "__carry")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from windlass.functions.parsing import time_encoding
 from windlass.operators.aggregates import competition_rank, distinct_keys, profile_columns
-from windlass.operators.joins import join_bounded, materialize
+from windlass.operators.joins import bounded_side, materialize
 from windlass.operators.microbatch import kept_in_window, ordinal_batches
 from windlass.operators.projections import first_rows
 from windlass.operators.readings import reject_reason, with_typed_fields
@@ -37,6 +37,9 @@ SLIDE = "15 seconds"
 QUANTILE_ACCURACY = 10_000
 # Micro-batches of the whole-table replay of the per-participant window stream.
 REPLAY_BATCHES = 16
+# Runs in which the numbered lines reach the window stream, one micro-batch each.
+STREAM_SLICES = 4
+CHANGELOG_SCHEMA = "pid string, window_start timestamp, batch_id bigint, readings bigint, sum_mag double"
 # Longest pause, in seconds, inside one recording session.
 SESSION_GAP_SECONDS = 10
 # Relative standard deviation of the approximate distinct counts.
@@ -316,47 +319,63 @@ def distinct_pids_per_minute_approx(spark: SparkSession, root: str) -> DataFrame
 def magnitude_window_changelog(spark: SparkSession, root: str) -> DataFrame:
     """Update log of per-pid 30-second window counts and magnitude sums.
 
-    Lines stream in line order, 500 per micro-batch, under a 5-second
-    watermark; each row is one revision of a (pid, window) in the batch that
-    changed it. Recomputed exactly from the table as a batch job. Unusable
-    lines are excluded inside the aggregates rather than by a filter, so the
-    text is parsed once.
+    Lines count in line order, 500 to a batch, under a 5-second watermark; each
+    row is one revision of a (pid, window) by the batch that changed it. The
+    numbered lines reach a watermarked stream in a few slices of whole batches,
+    each run from the checkpoint the last one left. The stream reports every
+    batch's share of a window in update mode, and a retried slice replaces its
+    own rows. Running totals are taken from that changelog and stored. The
+    result does not depend on the number of slices.
     """
-    lines = _lines(spark, root)
-    numbered = number_within_key(lines, None, "line_no", out="seq")
-    typed = with_typed_fields(numbered)
+    work = new_work_dir(spark, "pid_window_stream")
+    watched, changes = f"{work}/watched", f"{work}/changelog"
     usable = F.col("pid").isNotNull() & F.col("event_time").isNotNull() & F.col("mag").isNotNull()
-    # The narrow typed projection feeds both the batch cutoffs and the rows;
-    # writing it once avoids numbering and parsing the text twice.
-    typed = materialize(
-        typed.select(
-            "pid",
-            "mag",
-            "seq",
-            F.when(usable, F.col("event_time")).alias("__event"),
-            F.floor((F.col("seq") - 1) / F.lit(CHUNK_LINES)).cast("bigint").alias("batch_id"),
+    batch = F.floor((F.col("seq") - 1) / F.lit(CHUNK_LINES)).cast("bigint")
+    # Unusable lines stay, without a time, because they count towards their batch.
+    typed = bounded_side(
+        with_typed_fields(number_within_key(_lines(spark, root), None, "line_no", out="seq")).select(
+            "pid", "mag", "seq", F.when(usable, F.col("event_time")).alias("event_time"), batch.alias("line_batch")
         )
     )
-    cutoffs = ordinal_batches(typed, seq="seq", event="__event", batch_rows=CHUNK_LINES)
-    rows = join_bounded(
-        typed.select("pid", "__event", "mag", "batch_id"), cutoffs, "batch_id", "left"
-    )
-    placed = rows.withColumn("w", F.window("__event", WINDOW))
-    kept = kept_in_window(F.col("w.end"))
-    per = (
-        placed.groupBy("pid", F.col("w.start").alias("window_start"), "batch_id")
-        .agg(F.count(F.when(kept, 1)).alias("__n"), F.sum(F.when(kept, F.col("mag"))).alias("__s"))
-        .where(F.col("__n") > 0)
+    last = typed.agg(F.max("line_batch")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], CHANGELOG_SCHEMA)
+    cutoffs = bounded_side(
+        ordinal_batches(typed, seq="seq", event="event_time", batch_rows=CHUNK_LINES)
+        .withColumnRenamed("batch_id", "line_batch")
+    )
+    typed.limit(0).write.parquet(watched)
+    sums = (
+        spark.readStream.schema(typed.schema).parquet(watched)
+        .where(F.col("event_time").isNotNull())
+        .withWatermark("event_time", "5 seconds")
+        .join(cutoffs, "line_batch", "left")
+        .select("pid", F.window("event_time", WINDOW).alias("window"), "line_batch", "drop_cutoff", "mag")
+        .where(kept_in_window(F.col("window.end")))
+        .groupBy("pid", "window", "line_batch")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("mag").alias("change"))
+    )
+    edges = [i * (last + 1) // STREAM_SLICES for i in range(STREAM_SLICES + 1)]
+    run_deliveries(
+        spark,
+        (typed.where(F.col("line_batch").between(a, b - 1)) for a, b in zip(edges[:-1], edges[1:]) if a < b),
+        watched,
+        lambda: start_changelog(sums, changes, f"{work}/checkpoint", trigger={"availableNow": True}),
     )
-    running = Window.partitionBy("pid", "window_start").orderBy("batch_id").rowsBetween(
+    log = spark.read.schema(
+        "pid string, window_start timestamp, line_batch bigint, lines bigint, change double"
+    ).parquet(changes)
+    running = Window.partitionBy("pid", "window_start").orderBy("line_batch").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    return per.select(
-        "pid",
-        "window_start",
-        "batch_id",
-        F.sum("__n").over(running).alias("readings"),
-        F.sum("__s").over(running).alias("sum_mag"),
+    return bounded_side(
+        log.select(
+            "pid",
+            "window_start",
+            F.col("line_batch").alias("batch_id"),
+            F.sum("lines").over(running).alias("readings"),
+            F.sum("change").over(running).alias("sum_mag"),
+        )
     )
 
 
@@ -377,14 +396,14 @@ def window_latest_stats(spark: SparkSession, root: str) -> DataFrame:
 def recording_sessions(
     spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
-    """Per-participant recording sessions: runs of readings with no gap over ``gap_seconds``.
+    """Per-participant recording sessions: runs of readings with no gap over ``gap_seconds`` (at least 1).
 
     One row per session: pid, session_start, session_end, readings, duration_s
-    and mean_mag over lines with a pid, a time and a magnitude. Sessions are
-    first cut within each participant's hour of event time, a group bounded by
-    the sampling rate rather than by the participant's share of the data; the
-    pieces are then stitched across hour boundaries on the small table of
-    pieces.
+    and mean_mag over lines with a pid, a time and a magnitude. Readings are
+    first summed up per second, which no pause can split, so lines that share a
+    time (an unset clock, say) become one row. Sessions are then cut within each
+    participant's hour, at most 3,600 rows, and the pieces are stitched across
+    hour boundaries.
     """
     t = with_typed_fields(_lines(spark, root).where(F.col("pid").isNotNull())).select(
         "pid", "event_time", "mag"
@@ -393,25 +412,25 @@ def recording_sessions(
         F.col("event_time").isNotNull() & F.col("mag").isNotNull()
     )
     gap = F.lit(gap_seconds * 1_000_000)
-    us = F.unix_micros("event_time")
-    hour = F.floor(us / F.lit(3_600_000_000)).alias("hour")
-    in_hour = Window.partitionBy("pid", "hour").orderBy("event_time")
-    flagged = t.select("pid", "event_time", "mag", hour).withColumn(
-        "__new",
-        F.when(
-            F.lag("event_time").over(in_hour).isNull()
-            | (us - F.unix_micros(F.lag("event_time").over(in_hour)) > gap),
-            1,
-        ).otherwise(0),
+    seconds = t.groupBy("pid", F.floor(F.unix_micros("event_time") / F.lit(1_000_000)).alias("second")).agg(
+        F.min("event_time").alias("__start"),
+        F.max("event_time").alias("__end"),
+        F.count(F.lit(1)).alias("__n"),
+        F.sum("mag").alias("__s"),
+    )
+    in_hour = Window.partitionBy("pid", "hour").orderBy("second")
+    pause = F.unix_micros("__start") - F.unix_micros(F.lag("__end").over(in_hour))
+    flagged = seconds.withColumn("hour", F.floor(F.col("second") / F.lit(3600))).withColumn(
+        "__new", F.when(pause <= gap, 0).otherwise(1)
     )
     pieces = (
         flagged.withColumn("__piece", F.sum("__new").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("pid", "hour", "__piece")
         .agg(
-            F.min("event_time").alias("__start"),
-            F.max("event_time").alias("__end"),
-            F.count(F.lit(1)).alias("__n"),
-            F.sum("mag").alias("__s"),
+            F.min("__start").alias("__start"),
+            F.max("__end").alias("__end"),
+            F.sum("__n").alias("__n"),
+            F.sum("__s").alias("__s"),
         )
     )
     by_pid = Window.partitionBy("pid").orderBy("__start", "hour")
