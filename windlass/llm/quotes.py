@@ -76,23 +76,27 @@ def conversations(messages: DataFrame) -> DataFrame:
         .join(own, ["thread", "message_id"], "left").join(reply_links(lines), ["thread", "message_id"], "left"),
         "quotes",
     )
-    # Each round doubles how far up a message sees, until all see their first message.
-    seen = rows.select(
-        "thread", "message_id", F.coalesce("parent_id", "message_id").alias("top"),
-        F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth"),
+    # Each round doubles how far up a message sees; those that see their first message are done.
+    seen = stored(
+        rows.select(
+            "thread", "message_id", F.coalesce("parent_id", "message_id").alias("top"),
+            F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth"), F.col("parent_id").isNull().alias("done"),
+        ),
+        "quotes",
     )
-    while True:
-        seen = stored(seen, "quotes")
-        above = seen.select("thread", F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        above = above.where("more > 0")
-        further = seen.join(above, ["thread", "top"], "left")
-        if further.where("more is not null").isEmpty():
-            break
-        seen = further.select(
-            "thread", "message_id", F.coalesce("next", "top").alias("top"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+    done, climbing = seen.where("done"), seen.where("not done")
+    while not climbing.isEmpty():
+        above = done.unionByName(climbing).select(
+            "thread", F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), "done"
+        )
+        further = stored(
+            climbing.drop("done").join(above, ["thread", "top"]).select(
+                "thread", "message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "done"
+            ),
+            "quotes",
         )
-    return rows.join(seen, ["thread", "message_id"]).select(
+        done, climbing = done.unionByName(further.where("done")), further.where("not done")
+    return rows.join(done, ["thread", "message_id"]).select(
         "thread", F.col("top").alias("conversation_id"), "depth", "message_id", "parent_id", "author",
         F.coalesce("own_text", F.lit("")).alias("text"),
     )
