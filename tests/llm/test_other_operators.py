@@ -72,6 +72,14 @@ def test_conversations_follow_quotes(spark):
     }
 
 
+def test_long_reply_chains_reach_their_first_message(spark):
+    # Invented mail: each message quotes the one before it, and a second reply joins halfway.
+    mail = [("t", i, "ann", f"> line {i - 1}\nline {i}") for i in range(1, 22)] + [("t", 30, "bob", "> line 10\nelse")]
+    rows = quotes.conversations(spark.createDataFrame(mail, "thread string, message_id long, author string, text string"))
+    got = {r.message_id: (r.conversation_id, r.depth) for r in rows.collect()}
+    assert got == {i: (1, i - 1) for i in range(1, 22)} | {30: (1, 10)}
+
+
 def test_languages(spark, small_root):
     root = os.path.join(os.path.dirname(small_root), "sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet")
