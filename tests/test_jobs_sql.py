@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import assert_matches
-from windlass.plans import accel, feeds, rate, streams
+from windlass.plans import accel, feeds, movement, rate, streams
 
 BATCH_JOBS = [
     (rate.tumbling_window_sums, rate.TUMBLING_WINDOW_SUMS_SQL),
@@ -43,6 +43,8 @@ BATCH_JOBS = [
     (accel.magnitude_window_changelog, accel.MAGNITUDE_WINDOW_CHANGELOG_SQL),
     (accel.window_latest_stats, accel.WINDOW_LATEST_STATS_SQL),
     (accel.recording_sessions, accel.RECORDING_SESSIONS_SQL),
+    (movement.magnitude_outliers, movement.MAGNITUDE_OUTLIERS_SQL),
+    (movement.common_rate, movement.COMMON_RATE_SQL),
     (feeds.split_by_plan, feeds.SPLIT_BY_PLAN_SQL),
     (feeds.common_chunk_count, feeds.COMMON_CHUNK_COUNT_SQL),
     (feeds.member_status, feeds.MEMBER_STATUS_SQL),
@@ -50,6 +52,8 @@ BATCH_JOBS = [
 ]
 
 STREAM_JOBS = [
+    (rate.changelog_restart, rate.TUMBLING_UPDATE_LOG_SQL),
+    (rate.update_log_revisions, rate.UPDATE_LOG_REVISIONS_SQL),
     (rate.hourly_replay_totals, rate.HOURLY_REPLAY_TOTALS_SQL),
     (accel.window_replay_totals, accel.WINDOW_REPLAY_TOTALS_SQL),
     (streams.magnitude_stream_job, streams.MAGNITUDE_STREAM_SQL),

@@ -132,3 +132,18 @@ def max_of_earlier(
     )
     earlier: Column = F.greatest(F.max(value).over(local), F.col("__carry"))
     return joined.withColumn(out, earlier).drop(*_places(keys), "__carry")
+
+
+def time_slices(df: DataFrame, time: str, length: int, *, before: int = 0, after: int = 0) -> DataFrame:
+    """Cut rows into time slices that windows can treat apart, so that no key fills a task.
+
+    ``time`` is a whole number, as are the lengths. Each row gets its ``slice``
+    and ``own`` true. Copies with ``own`` false go to neighbouring slices that
+    look back by ``before`` or ahead by ``after``, at most one slice away.
+    """
+    home = F.floor(F.col(time) / F.lit(length)).cast("bigint")
+    offset = F.pmod(F.col(time), F.lit(length))
+    slices = F.array_compact(
+        F.array(home, F.when(offset < after, home - 1), F.when(length - offset <= before, home + 1))
+    )
+    return df.withColumn("slice", F.explode(slices)).withColumn("own", F.col("slice") == home)

@@ -118,7 +118,9 @@ def update_log(spark: SparkSession, root: str, slide: str | None = None) -> Data
     )
 
 
-def streamed_update_log(spark: SparkSession, root: str, slide: str | None = None) -> DataFrame:
+def streamed_update_log(
+    spark: SparkSession, root: str, slide: str | None = None, slices: int = DELIVERY_SLICES
+) -> DataFrame:
     """The update log as a watermarked stream of the ticks writes it.
 
     The ticks are delivered in a few slices of whole trigger intervals, each run
@@ -136,7 +138,7 @@ def streamed_update_log(spark: SparkSession, root: str, slide: str | None = None
             "interval", F.col("batch_id").alias("trigger_id"), "drop_cutoff"
         )
     )
-    shares = [i / DELIVERY_SLICES for i in range(1, DELIVERY_SLICES)]
+    shares = [i / slices for i in range(1, slices)]
     cuts = triggers.agg(F.percentile_approx("interval", shares)).first()[0]
     if cuts is None:
         return update_log(spark, root, slide)
@@ -226,6 +228,34 @@ def sliding_sum_job(spark: SparkSession, root: str) -> DataFrame:
     return _publish_and_export(spark, streamed_update_log(spark, root, SLIDE), "rate_sliding_log")
 
 
+def changelog_restart(spark: SparkSession, root: str) -> DataFrame:
+    """Tumbling-window update log of a stream that stops halfway through the feed.
+
+    The second run resumes from the first one's checkpoint with its watermark,
+    and both write to the same stored log, which equals that of one run.
+    """
+    return streamed_update_log(spark, root, slices=2).drop("kept")
+
+
+def update_log_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How each revision in the stream's stored log changed its window's total.
+
+    The log is stored as a table of its own name, from which the revisions are
+    read; ``latest`` marks each window's last one.
+    """
+    work = new_work_dir(spark, "tumbling_update_log")
+    table = work.rsplit("/", 1)[1].replace("-", "_")
+    streamed_update_log(spark, root).write.option("path", f"{work}/table").saveAsTable(table)
+    by_batch = Window.partitionBy("window_start").orderBy("batch_id")
+    return spark.table(table).select(
+        "window_start", "batch_id",
+        F.row_number().over(by_batch).cast("bigint").alias("revision"),
+        "total",
+        (F.col("total") - F.lag("total", 1, 0).over(by_batch)).alias("change"),
+        F.lead("batch_id").over(by_batch).isNull().alias("latest"),
+    )
+
+
 def window_log_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Export the tumbling update log as one JSON Lines file, read it back, flatten."""
     return _publish_and_export(spark, update_log(spark, root), "rate_tumbling_log_export")
@@ -373,6 +403,13 @@ SELECT make_timestamp(w) AS window_start, make_timestamp(w + 30000000) AS window
 FROM log
 """
 
+UPDATE_LOG_REVISIONS_SQL = f"""
+{_TUMBLING_LOG_SQL}
+SELECT make_timestamp(w) AS window_start, batch_id, row_number() OVER o AS revision, total::BIGINT AS total,
+       (total - lag(total, 1, 0) OVER o)::BIGINT AS change, lead(batch_id) OVER o IS NULL AS latest
+FROM log WINDOW o AS (PARTITION BY w ORDER BY batch_id)
+"""
+
 SLIDING_UPDATE_LOG_SQL = f"""
 {_SLIDING_LOG_SQL}
 SELECT make_timestamp(w) AS window_start, make_timestamp(w + 30000000) AS window_end,
