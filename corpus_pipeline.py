@@ -18,7 +18,7 @@ from windlass.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents of severity grade 1 or more."""
     model = severity_model(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
-    return docs.withColumn("severity", severity("text", model)).where("not severity.toxic").drop("severity")
+    return docs.where(~severity("text", model)["toxic"])
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,7 +29,7 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, root: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
     surplus = stored(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

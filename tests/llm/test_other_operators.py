@@ -102,3 +102,28 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, small_root):
         assert kept.count() > 0.8 * docs.count(), name
         docs = kept
     assert {"doc_id", "sequence_id", "ids"} <= {*corpus_pipeline.run(spark, small_root).columns}
+
+
+def test_pipeline_stages_keep_odd_rows_and_clashing_columns(spark, small_root):
+    # The credential is made up for the test.
+    secret = "password = " + "q7Zk9WmX2vLt" + "B4nR"
+    clean = spark.read.parquet(f"{small_root}/documents.parquet").where("lang = 'en' and n_chars > 500").first().text
+    rows = [(1, clean), (1, clean), (2, f"{clean} {secret}"), (3, None), (4, ""), (None, clean), (None, None)]
+    clashing = ["severity", "logs", "live_doc", "live_values", "label", "kept", "component_id", "hood", "a.b"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select(
+        "*", F.lit("en").alias("lang"), F.lit("s").alias("source"), *(F.lit(c).alias(c) for c in clashing)
+    )
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        for given in (docs, docs.limit(0)):
+            got = stage(spark, given, small_root)
+            assert got.columns == docs.columns, name
+            kept = got.collect()
+            assert all(list(r)[4:] == clashing for r in kept), name
+            if given is not docs:
+                assert not kept, name
+            elif name == "near_duplicates":
+                assert sorted((r.doc_id or 0) for r in kept) == [0, 0, 1, 1, 3, 4]
+            else:
+                assert len(kept) == len(rows), name
+            if given is docs and name == "credentials":
+                assert [secret in (r.text or "") for r in kept] == [False] * len(rows)

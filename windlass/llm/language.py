@@ -188,10 +188,10 @@ def in_known_language(docs: DataFrame, model: LetterModel) -> DataFrame:
     A document that declares a known language and has no letters is kept.
     """
     logs = text_evidence("text", model)
-    known = F.array_max(F.slice("logs", 1, len(model.languages) - 1))
-    unknown = F.element_at("logs", -1)
+    known = F.array_max(F.slice(logs, 1, len(model.languages) - 1))
+    unknown = F.element_at(logs, -1)
     silent = (unknown == 0) & F.col("lang").isin(model.languages[:-1])
-    return docs.withColumn("logs", logs).where((known > unknown) | F.coalesce(silent, F.lit(False))).drop("logs")
+    return docs.where((known > unknown) | F.coalesce(silent, F.lit(False)))
 
 
 def page_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -148,9 +148,13 @@ def masked(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -
         .withColumnRenamed("doc_id", "live_doc")
     )
     suspect = F.coalesce(F.col("text").rlike("|".join(HINTS)), F.lit(False))
-    text = F.aggregate("live_values", F.col("text"), lambda t, x: F.replace(t, x["value"], F.lit(MASK)))
-    joined = docs.where(suspect).join(values, F.col("doc_id").eqNullSafe(F.col("live_doc")), "left")
-    clean = joined.withColumn("text", F.coalesce(text, F.col("text"))).select(docs.columns)
+    joined = docs.where(suspect).alias("docs").join(
+        values.alias("live"), F.col("docs.doc_id").eqNullSafe(F.col("live.live_doc")), "left"
+    )
+    text = F.aggregate("live.live_values", F.col("docs.text"), lambda t, x: F.replace(t, x["value"], F.lit(MASK)))
+    clean = joined.select(
+        *(F.coalesce(text, F.col("docs.text")).alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns)
+    )
     return docs.where(~suspect).unionByName(clean)
 
 

@@ -151,7 +151,7 @@ def severity_model(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_DOCUME
                     ["doc_id", "label", "buckets", "counts", "copy_keys"],
                 )
 
-    sample = labelled_sample(docs, labels.withColumnRenamed("toxic", "label"), size)
+    sample = labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), size)
     table = sample.mapInArrow(
         counts, "doc_id long, label int, buckets array<int>, counts array<int>, copy_keys array<long>"
     ).toArrow()
