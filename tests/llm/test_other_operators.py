@@ -94,6 +94,12 @@ def test_languages(spark, small_root):
     assert language.fused(language.page_evidence(page, model), model).count() == 3
 
 
+def test_rare_languages_are_known_at_every_size(spark):
+    rows = [(i, f"common words {i}", "en") for i in range(600)] + [(600, "sjaldgæf orð", "is"), (None, "harvinaisia sanoja", "fi")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.letter_model(docs, 20).languages == ["en", "fi", "is", language.UNKNOWN]
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, small_root):
     docs = spark.read.parquet(f"{small_root}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windlass.llm.samples import labelled_sample
 from windlass.llm.stored import stored
 from windlass.llm.texts import LETTERS, LOWER_ASCII, flat, slices
 from windlass.sources.tables import read_table
 
-#: Documents with a known language to fit on, at most.
+#: Documents of each known language to fit on, about; rarer languages give all of theirs.
 SAMPLE_DOCUMENTS = 4000
 BUCKETS = 1 << 16
 #: The language of texts that none of the known ones explains.
@@ -58,14 +57,26 @@ def _groups(data: np.ndarray, offsets: np.ndarray, markup: bool) -> tuple[np.nda
     return row[:-2][held], bucket[held].astype(np.int64)
 
 
+def _language_sample(docs: DataFrame, size: int) -> DataFrame:
+    """(lang, text) of about ``size`` documents per language, or of all if it has fewer.
+
+    Languages are counted over the whole table, so none is too rare to be
+    known. Documents are chosen by hash, the same ones every time.
+    """
+    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    shares = known.groupBy("lang").agg((F.lit(float(size)) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return known.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("lang", "text")
+
+
 def letter_model(docs: DataFrame, size: int = SAMPLE_DOCUMENTS) -> LetterModel:
-    """Fit on a bounded sample of documents whose ``lang`` is known."""
+    """Fit every ``lang`` of ``docs`` on a bounded sample of its documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
         for batch in batches:
             data, at = flat(batch.column("text"))
-            names = batch.column("label").to_pylist()
+            names = batch.column("lang").to_pylist()
             for a, b in slices(at):
                 row, bucket = _groups(data[at[a]:at[b]], at[a:b + 1] - at[a], False)
                 edge = np.searchsorted(row, np.arange(b - a + 1))
@@ -73,12 +84,14 @@ def letter_model(docs: DataFrame, size: int = SAMPLE_DOCUMENTS) -> LetterModel:
                     held = total.setdefault(names[i], np.zeros(BUCKETS, np.int64))
                     held += np.bincount(bucket[edge[i - a]:edge[i - a + 1]], minlength=BUCKETS)
         for name, counts in total.items():
-            yield pa.RecordBatch.from_pydict({"lang": [name], "counts": [counts]})
+            used = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_pydict({"lang": [name], "buckets": [used], "counts": [counts[used]]})
 
-    sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), size)
+    found = _language_sample(docs, size).coalesce(8).mapInArrow(count, "lang string, buckets array<long>, counts array<long>")
     counts: dict[str, np.ndarray] = {}
-    for row in sample.coalesce(8).mapInArrow(count, "lang string, counts array<long>").toArrow().to_pylist():
-        counts[row["lang"]] = counts.get(row["lang"], 0) + np.array(row["counts"])
+    for name, buckets, more in zip(*found.toArrow().columns):
+        held = counts.setdefault(name.as_py(), np.zeros(BUCKETS, np.int64))
+        held[buckets.values.to_numpy()] += more.values.to_numpy()
     names = sorted(counts)
     tables = [np.log((counts[n] + 0.1) / (counts[n].sum() + 0.1 * BUCKETS)) for n in names]
     return LetterModel([*names, UNKNOWN], np.array([*tables, np.full(BUCKETS, -np.log(BUCKETS))], np.float32))
