@@ -100,6 +100,13 @@ def test_rare_languages_are_known_at_every_size(spark):
     assert language.letter_model(docs, 20).languages == ["en", "fi", "is", language.UNKNOWN]
 
 
+def test_declared_language_counts_after_a_long_comment(spark):
+    html = f"<!-- {'licence ' * 2000} -->\n<html lang='fr'><p>123"
+    page = spark.createDataFrame([(1, None, html)], "page_id long, url string, html string")
+    model = language.LetterModel(["fr", language.UNKNOWN], np.zeros((2, language.BUCKETS), np.float32))
+    assert language.page_evidence(page, model).first().declared == "fr"
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, small_root):
     docs = spark.read.parquet(f"{small_root}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -186,8 +186,8 @@ def fused(rows: DataFrame, model: LetterModel) -> DataFrame:
 def page_evidence(pages: DataFrame, model: LetterModel) -> DataFrame:
     """Evidence for web pages (page_id, url, html): the html tag's language, address suffix and host."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#:]+)", 1))
-    head = F.substring(F.coalesce("html", F.lit("")), 1, 4096)
-    declared = F.lower(F.regexp_extract(head, r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]{2,3})""", 1))
+    html = F.coalesce("html", F.lit(""))
+    declared = F.lower(F.regexp_extract(html, r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]{2,3})""", 1))
     return pages.select(
         F.col("page_id").alias("key"), declared.alias("declared"),
         F.substring_index(host, ".", -1).alias("suffix"), host.alias("host"),
