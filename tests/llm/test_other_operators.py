@@ -72,6 +72,21 @@ def test_conversations_follow_quotes(spark):
     }
 
 
+def test_repeated_lines_do_not_change_the_parent(spark):
+    # Invented mail: all messages end alike, and some are quoted in part.
+    end = "Ann\nACME Ltd\nRegards"
+    mail = [
+        ("t", 1, f"Hello\n{end}"), ("t", 2, f"ok\n{end}"), ("t", 3, f"Any news?\nNot here\n{end}"),
+        ("t", 4, "> ok\n> " + end.replace("\n", "\n> ") + "\nFine"),
+        ("t", 5, "> Not here\n> " + end.replace("\n", "\n> ") + "\nSad"),
+        ("t", 6, f"ok\n{end}"), ("t", 7, "> ok\n> " + end.replace("\n", "\n> ")),
+        ("t", 8, f"Last\n{end}"), ("t", 9, "> Any news?\n> Ann\n> ACME Ltd"),
+    ]
+    docs = spark.createDataFrame(mail, "thread string, message_id long, text string").withColumn("author", F.lit("ann"))
+    got = {r.message_id: r.parent_id for r in quotes.conversations(docs).collect()}
+    assert got == {1: None, 2: None, 3: None, 4: 2, 5: 3, 6: None, 7: 6, 8: None, 9: 3}
+
+
 def test_long_reply_chains_reach_their_first_message(spark):
     # Invented mail: each message quotes the one before it, and a second reply joins halfway.
     mail = [("t", i, "ann", f"> line {i - 1}\nline {i}") for i in range(1, 22)] + [("t", 30, "bob", "> line 10\nelse")]

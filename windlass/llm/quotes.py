@@ -1,14 +1,15 @@
 """Conversations rebuilt from messages that quote one another.
 
 Lines that begin with ``>`` are quotes, one level per mark. A reply answers the
-message whose own words it quotes at the first level: every quoted line is
-hashed and looked up among the lines that messages of the thread wrote
-themselves. Replies then get their place in the conversation, without quotes.
+message whose own words it quotes at the first level: every quoted passage is
+hashed and looked up among the passages that messages of the thread wrote
+themselves, and line by line if only part of one was quoted. Replies then get
+their place in the conversation, without quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windlass.llm.stored import stored
@@ -31,23 +32,61 @@ def quoted_lines(messages: DataFrame) -> DataFrame:
     ).where(F.trim("content") != "")
 
 
+def _latest_authors(rows: DataFrame) -> DataFrame:
+    """The quotes among ``rows`` with the latest earlier message that wrote their hash, and how many did."""
+    before = (
+        Window.partitionBy("thread", "hash").orderBy("message_id", F.desc("level"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    author = F.when(F.col("level") == 0, F.col("message_id"))
+    return rows.select(
+        "*", F.max(author).over(before).alias("parent_id"), F.count(author).over(before).alias("authors")
+    ).where("level = 1 and parent_id is not null")
+
+
 def reply_links(lines: DataFrame) -> DataFrame:
     """(thread, message_id, parent_id) of each message that quotes an earlier one.
 
-    The parent wrote the most of the quoted lines. A line that several messages
-    wrote counts for the first of them, so no line is paired with all its copies.
+    Lines in a row at one level are a passage. A quoted passage comes from the
+    latest earlier message that wrote all of it. If none did, it comes from the
+    one that wrote its rarest line, so that greetings and signatures, which many
+    messages share, do not decide. The parent wrote the most of the quoted lines.
     """
-    hashed = lines.where("level < 2").withColumn("hash", F.xxhash64(_normalised(F.col("content"))))
-    wrote = stored(
-        hashed.where("level = 0").groupBy("thread", "hash").agg(F.min("message_id").alias("parent_id")), "quotes"
+    in_message = Window.partitionBy("thread", "message_id").orderBy("line")
+    starts = F.col("level") != F.lag("level", 1, -1).over(in_message)
+    hashed = stored(
+        lines.withColumn("starts", starts.cast("int")).select(
+            "thread", "message_id", "line", "level", F.sum("starts").over(in_message).alias("passage"),
+            F.xxhash64(_normalised(F.col("content"))).alias("hash"),
+        ).where("level < 2"),
+        "quotes",
+    )
+    quote = F.when(F.col("level") == 1, F.col("passage")).alias("passage")
+    in_order = F.transform(F.sort_array(F.collect_list(F.struct("line", "hash"))), lambda x: x["hash"])
+    passages = hashed.groupBy("thread", "message_id", "level", "passage").agg(
+        F.xxhash64(in_order).alias("hash"), F.count("*").alias("votes")
+    )
+    whole = stored(
+        _latest_authors(passages.select("thread", "message_id", "level", quote, "hash", "votes").distinct()), "quotes"
+    ).select("thread", "message_id", "passage", "parent_id", "authors", "votes")
+
+    place = ["thread", "message_id", "passage"]
+    rest = hashed.where("level = 1").join(whole.select(place), place, "left_anti")
+    known = hashed.where("level = 0").join(rest.select("thread", "hash").distinct(), ["thread", "hash"], "left_semi")
+    by_line = rest.unionByName(known).select("thread", "message_id", "level", quote, "hash").distinct()
+    part = (
+        _latest_authors(by_line).groupBy(*place, "parent_id")
+        .agg(F.min("authors").alias("authors"), F.count("*").alias("votes"))
+        .groupBy(place).agg(F.max(F.struct((-F.col("authors")).alias("rare"), "votes", "parent_id", "authors")).alias("best"))
+        .select(*place, "best.parent_id", "best.authors", "best.votes")
     )
-    votes = (
-        hashed.where("level = 1").join(wrote, ["thread", "hash"]).where("parent_id < message_id")
-        .groupBy("thread", "message_id", "parent_id").agg(F.count("*").alias("votes"))
+    return (
+        whole.unionByName(part).groupBy("thread", "message_id", "parent_id")
+        .agg(F.sum("votes").alias("votes"), F.min("authors").alias("authors"))
+        .groupBy("thread", "message_id")
+        .agg(F.max(F.struct("votes", (-F.col("authors")).alias("rare"), "parent_id")).alias("best"))
+        .select("thread", "message_id", "best.parent_id")
     )
-    return votes.groupBy("thread", "message_id").agg(
-        F.max(F.struct("votes", (-F.col("parent_id")).alias("order"), "parent_id")).alias("best")
-    ).select("thread", "message_id", "best.parent_id")
 
 
 def conversations(messages: DataFrame) -> DataFrame:
