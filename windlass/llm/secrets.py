@@ -2,8 +2,8 @@
 
 Patterns find candidates; a corpus-wide count then tells for every candidate
 hash how many owners and repositories hold it. A value that several owners
-share is an example copied around. One that stays with its owner and looks
-random is taken for live. Everything here is DataFrame functions.
+share is an example copied around. One that stays with its owner is taken for
+live if it is an access key or has many different characters. Everything here is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -22,12 +22,13 @@ KINDS = (
     ("access", r"(AKIA[A-Z0-9]+)", 1, 20),
     ("hex", r"([0-9a-f]+)", 1, 24),
 )
+ACCESS = [name for name, *_ in KINDS].index("access")
 #: True of every text with a finding of the kind, and quicker to test.
 HINTS = (KEYWORDS + r"""["']?\x20*[:=]""", r"AKIA[A-Z0-9]{16}", r"[0-9a-f]{24}")
 
 #: A value that this many owners hold is a copied example.
 COPIED_OWNERS = 3
-#: A live value has a digit and at least this many different characters.
+#: A live value has at least this many different characters, unless it is an access key.
 LIVE_CHARACTERS = 8
 MASK = "[credential]"
 
@@ -89,7 +90,7 @@ def findings(docs: DataFrame, owner: str = "source", repository: str = "doc_id")
     varied = F.size(F.array_distinct(F.split("value", ""))) >= LIVE_CHARACTERS
     verdict = (
         F.when(F.col("owners") >= COPIED_OWNERS, "copied")
-        .when(varied & F.col("value").rlike("[0-9]"), "live")
+        .when(varied | (F.col("kind") == ACCESS), "live")
         .otherwise("weak")
     )
     judged = spans.join(spread, "hash").select(
