@@ -7,6 +7,7 @@ ever split into Python strings.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,6 +17,8 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
+#: Running sums tell spans of fewer bytes apart; longer ones are hashed one by one.
+LONG_SPAN = 512
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -78,7 +81,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     up, down = _powers(1 << max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts])
+    hashes = mixed((sums[ends] - sums[starts]) * down[starts])
+    for i in np.flatnonzero(ends - starts >= LONG_SPAN).tolist():
+        hashes[i] = int.from_bytes(hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest(), "little")
+    return hashes
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
