@@ -109,6 +109,37 @@ def test_languages(spark, small_root):
     assert language.fused(language.page_evidence(page, model), model).count() == 3
 
 
+def test_fused_evidence_matches_plain_python(spark):
+    rng = np.random.default_rng(8)
+    names = [*(f"{a}{b}" for a in "abcdef" for b in "uvwxyz"), language.UNKNOWN]
+    model = language.LetterModel(names, np.zeros((len(names), language.BUCKETS), np.float32))
+    rows = []
+    for i in range(150):
+        logs = np.zeros(len(names)) if i % 9 == 0 else rng.normal(size=len(names)) * 4
+        declared, suffix = (None, names[i % 5], "zz")[i % 3], (None, "fr", "de")[i % 3]
+        rows.append((i, declared, suffix, f"{suffix}{i % 4}", logs.tolist()))
+    given = spark.createDataFrame(rows, "key long, declared string, suffix string, host string, logs array<double>")
+    got = language.fused(given, model)
+    shares = {r[0]: np.exp(r[4]) / np.exp(r[4]).sum() for r in rows}
+
+    def summed(at, value):
+        return sum((shares[r[0]] for r in rows if r[at] == value), np.zeros(len(names)))
+
+    whole = sum(shares.values())
+    everywhere = np.maximum(whole / whole.sum(), language.FLOOR)
+    for row in got.collect():
+        _, declared, suffix, host, logs = rows[row.key]
+        told = sum(shares[r[0]] for r in rows if (r[1] in names and r[1]) == (declared in names and declared))
+        told = np.log((told + 0.5) / (whole + 0.5 * len(names) + 0.5))
+        parent = summed(2, suffix) + language.SMOOTHING * everywhere
+        parent /= summed(2, suffix).sum() + language.SMOOTHING
+        prior = summed(3, host) - shares[row.key] + language.SMOOTHING * parent
+        logs = np.array(logs) + told + np.log(prior / (summed(3, host).sum() - 1 + language.SMOOTHING))
+        chance = np.exp(logs - logs.max()) / np.exp(logs - logs.max()).sum()
+        assert row.language == names[int(chance.argmax())] and abs(row.confidence - chance.max()) < 1e-6
+    assert language.fused(given.limit(0), model).count() == 0
+
+
 def test_rare_languages_are_known_at_every_size(spark):
     rows = [(i, f"common words {i}", "en") for i in range(600)] + [(600, "sjaldgæf orð", "is"), (None, "harvinaisia sanoja", "fi")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,7 +24,10 @@ from windlass.llm.texts import flat, ranges, slices, span_hashes
 from windlass.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
-ENCODE_BYTES = 2 << 20
+#: Bytes that are encoded at a time; encoding takes about 70 bytes of memory for each.
+ENCODE_BYTES = 256 << 10
+#: A white-space character between two visible ASCII ones always begins a word.
+_BREAK = re.compile(rb"(?<=[!-~])[ \n](?=[!-~])")
 #: Encoded words are kept from slice to slice until they hold this many ids.
 KNOWN_IDS = 3_000_000
 
@@ -172,7 +176,29 @@ class BytePairs:
         return at[:-1][start]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and each text's offsets in them."""
+        """The ids of all texts, end to end, and each text's offsets in them.
+
+        Long texts are cut between words, so memory does not grow with them,
+        unless they have no white space.
+        """
+        cuts, last = [], 0
+        for at in range(ENCODE_BYTES, len(data), ENCODE_BYTES):
+            found = _BREAK.search(data, max(at, last))
+            if found is None:
+                break
+            if found.start() > last:
+                cuts.append(last := found.start())
+        edges = np.unique(np.concatenate([offsets, cuts]).astype(np.int64))
+        if not cuts:
+            return self._encode(data, offsets)
+        pieces, sizes = [], np.zeros(len(edges), np.int64)
+        for a, b in slices(edges, ENCODE_BYTES):
+            ids, at = self._encode(data[edges[a]:edges[b]], edges[a:b + 1] - edges[a])
+            pieces.append(ids)
+            sizes[a + 1:b + 1] = np.diff(at)
+        return np.concatenate(pieces), np.cumsum(sizes)[np.searchsorted(edges, offsets)]
+
+    def _encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         starts = self._cut(data, offsets)

@@ -31,6 +31,10 @@ EVIDENCE_GROUPS = 60
 SMOOTHING = 10.0
 #: Share of the corpus that every language is granted at least.
 FLOOR = 1e-3
+#: A text's smaller shares in a language do not count towards anyone's prior.
+LEAST_SHARE = 1e-9
+#: Tasks that count the sample, and languages that one of them counts at a time.
+SAMPLE_TASKS, HELD_LANGUAGES = 16, 64
 
 
 @dataclass
@@ -57,23 +61,39 @@ def _groups(data: np.ndarray, offsets: np.ndarray, markup: bool) -> tuple[np.nda
     return row[:-2][held], bucket[held].astype(np.int64)
 
 
+def language_code(label: str | Column) -> Column:
+    """The two or three letters at the start of a label such as ``pt-BR``; null for any other text."""
+    code = F.lower(F.regexp_extract(F.trim(label), r"^([A-Za-z]{2,3})([-_].*)?$", 1))
+    return F.when(code != "", code)
+
+
 def _language_sample(docs: DataFrame, size: int) -> DataFrame:
     """(lang, text) of about ``size`` documents per language, or of all if it has fewer.
 
     Languages are counted over the whole table, so none is too rare to be
     known. Documents are chosen by hash, the same ones every time.
     """
-    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    known = docs.select("doc_id", language_code("lang").alias("lang"), "text").where("lang is not null and text is not null")
     shares = known.groupBy("lang").agg((F.lit(float(size)) / F.count("*")).alias("share"))
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return known.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("lang", "text")
 
 
 def letter_model(docs: DataFrame, size: int = SAMPLE_DOCUMENTS) -> LetterModel:
-    """Fit every ``lang`` of ``docs`` on a bounded sample of its documents."""
+    """Fit every language code in ``lang`` of ``docs`` on a bounded sample of its documents.
+
+    A language costs 256 KB on the driver and in each task that uses the model.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
+
+        def out() -> Iterator[pa.RecordBatch]:
+            for name, counts in total.items():
+                used = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_pydict({"lang": [name], "buckets": [used], "counts": [counts[used]]})
+            total.clear()
+
         for batch in batches:
             data, at = flat(batch.column("text"))
             names = batch.column("lang").to_pylist()
@@ -83,11 +103,13 @@ def letter_model(docs: DataFrame, size: int = SAMPLE_DOCUMENTS) -> LetterModel:
                 for i in range(a, b):
                     held = total.setdefault(names[i], np.zeros(BUCKETS, np.int64))
                     held += np.bincount(bucket[edge[i - a]:edge[i - a + 1]], minlength=BUCKETS)
-        for name, counts in total.items():
-            used = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_pydict({"lang": [name], "buckets": [used], "counts": [counts[used]]})
+                    if len(total) >= HELD_LANGUAGES:
+                        yield from out()
+        yield from out()
 
-    found = _language_sample(docs, size).coalesce(8).mapInArrow(count, "lang string, buckets array<long>, counts array<long>")
+    # Only the sample is shuffled, so all tasks share the scan.
+    sample = _language_sample(docs, size).repartition(SAMPLE_TASKS)
+    found = sample.mapInArrow(count, "lang string, buckets array<long>, counts array<long>")
     counts: dict[str, np.ndarray] = {}
     for name, buckets, more in zip(*found.toArrow().columns):
         held = counts.setdefault(name.as_py(), np.zeros(BUCKETS, np.int64))
@@ -117,10 +139,11 @@ def text_evidence(text: str | Column, model: LetterModel, markup: bool = False)
     return likelihood(text)
 
 
-def _shares(logs: list[Column]) -> list[Column]:
-    top = F.greatest(*logs)
-    total = sum((F.exp(x - top) for x in logs), F.lit(0.0))
-    return [F.exp(x - top) / total for x in logs]
+def _shares(logs: Column) -> Column:
+    """Log likelihoods as shares of 1."""
+    raised = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
+    total = F.aggregate(raised, F.lit(0.0), lambda t, x: t + x)
+    return F.transform(raised, lambda x: x / total)
 
 
 def fused(rows: DataFrame, model: LetterModel) -> DataFrame:
@@ -130,56 +153,54 @@ def fused(rows: DataFrame, model: LetterModel) -> DataFrame:
     gives. Null declared languages, suffixes and hosts are groups of their own.
     A row never counts towards its own host's prior.
     """
-    names, span = model.languages, range(len(model.languages))
-    declared = F.when(F.col("declared").isin(names), F.col("declared")).otherwise("")
+    spark, names = rows.sparkSession, model.languages
+    count, known = len(names), F.array(*map(F.lit, names))
+    declared = F.when(F.array_contains(known, F.col("declared")), F.col("declared")).otherwise("")
     rows = rows.select(
-        "key", declared.alias("declared"), *(F.coalesce(c, F.lit("")).alias(c) for c in ("suffix", "host")),
-        *(F.col("logs")[i].alias(f"t{i}") for i in span),
+        "key", declared.alias("declared"), *(F.coalesce(c, F.lit("")).alias(c) for c in ("suffix", "host")), "logs"
     )
-    shares = _shares([F.col(f"t{i}") for i in span])
-    rows = stored(rows.select("*", *(p.alias(f"p{i}") for i, p in enumerate(shares))), "language")
+    rows = stored(rows.withColumn("shares", _shares(F.col("logs"))), "language")
 
-    def sums(*by: str) -> DataFrame:
-        return rows.groupBy(*by).agg(*(F.sum(f"p{i}").alias(f"n{i}") for i in span))
+    held = rows.select("declared", "suffix", "host", F.posexplode("shares").alias("nth", "share"))
+    summed = stored(
+        held.where(F.col("share") > LEAST_SHARE).groupBy("declared", "suffix", "host", "nth").agg(F.sum("share").alias("n")),
+        "language",
+    )
 
-    by_host = stored(sums("suffix", "host"), "language")
-    by_suffix = stored(by_host.groupBy("suffix").agg(*(F.sum(f"n{i}").alias(f"s{i}") for i in span)), "language")
-    whole = by_suffix.agg(*(F.sum(f"s{i}") for i in span)).first()
-    whole = np.array([x or 0.0 for x in whole]) + 1e-9
-    everywhere = np.maximum(whole / whole.sum(), FLOOR)
+    def listed(*by: str) -> DataFrame:
+        """A list of the languages' sums per group."""
+        pairs = summed.groupBy(*by, "nth").agg(F.sum("n").alias("n")).groupBy(*by).agg(
+            F.map_from_entries(F.collect_list(F.struct("nth", "n"))).alias("found")
+        )
+        places = F.sequence(F.lit(0), F.lit(count - 1))
+        return pairs.select(*by, F.transform(places, lambda i: F.coalesce(F.try_element_at("found", i), F.lit(0.0))).alias("n"))
 
     # How often each language declares what, from at most one row per known language.
-    trust = {r["declared"]: np.array([r[f"n{i}"] for i in span]) for r in sums("declared").collect()}
-    chance = {d: np.log((n + 0.5) / (whole + 0.5 * len(names) + 0.5)) for d, n in trust.items()}
-
-    def told(i: int) -> Column:
-        out = F.lit(0.0)
-        for name, logs in chance.items():
-            out = F.when(F.col("declared") == name, float(logs[i])).otherwise(out)
-        return out
-
-    suffix_total = sum((F.col(f"s{i}") for i in span), F.lit(0.0))
-    parents = by_suffix.select(
-        "suffix",
-        *(((F.col(f"s{i}") + SMOOTHING * float(everywhere[i])) / (suffix_total + SMOOTHING)).alias(f"q{i}") for i in span),
+    trust = {r["declared"]: np.array(r["n"]) for r in listed("declared").collect()}
+    whole = sum(trust.values(), np.zeros(count)) + 1e-9
+    everywhere = F.lit(np.maximum(whole / whole.sum(), FLOOR).tolist())
+    told = spark.createDataFrame(
+        [(d, np.log((n + 0.5) / (whole + 0.5 * count + 0.5)).tolist()) for d, n in trust.items()], "declared string, told array<double>"
     )
-    hosts = stored(by_host.join(parents, "suffix"), "language")
-    joined = rows.join(hosts, ["suffix", "host"])
-    others = sum((F.col(f"n{i}") for i in span), F.lit(0.0)) - 1
-    logs = [
-        F.col(f"t{i}") + told(i)
-        + F.log((F.greatest(F.col(f"n{i}") - F.col(f"p{i}"), F.lit(0.0)) + SMOOTHING * F.col(f"q{i}")) / (others + SMOOTHING))
-        for i in span
-    ]
-    scored = joined.select("key", *(x.alias(f"x{i}") for i, x in enumerate(logs)), *(f"t{i}" for i in span))
-
-    def best(prefix: str) -> Column:
-        top = F.greatest(*(F.col(f"{prefix}{i}") for i in span))
-        return F.coalesce(*(F.when(F.col(f"{prefix}{i}") == top, name) for i, name in enumerate(names)))
+
+    def total(x: Column) -> Column:
+        return F.aggregate(x, F.lit(0.0), lambda t, y: t + y)
+
+    parent = F.zip_with("n", everywhere, lambda n, e: (n + SMOOTHING * e) / (total(F.col("n")) + SMOOTHING))
+    parents = stored(listed("suffix").select("suffix", parent.alias("parent")), "language")
+    hosts = stored(listed("suffix", "host").join(parents, "suffix").withColumn("rows", total(F.col("n"))), "language")
+
+    own = F.zip_with("n", "shares", lambda n, p: F.greatest(n - p, F.lit(0.0)))
+    prior = F.zip_with(own, "parent", lambda n, q: F.log((n + SMOOTHING * q) / (F.greatest(F.col("rows") - 1, F.lit(0.0)) + SMOOTHING)))
+    evidence = F.zip_with(F.zip_with("logs", "told", lambda x, y: x + y), prior, lambda x, y: x + y)
+    scored = rows.join(hosts, ["suffix", "host"]).join(F.broadcast(told), "declared").select("key", "logs", evidence.alias("evidence"))
+
+    def best(logs: str) -> Column:
+        return F.element_at(known, F.array_position(logs, F.array_max(logs)).cast("int"))
 
     return scored.select(
-        "key", best("x").alias("language"),
-        F.greatest(*_shares([F.col(f"x{i}") for i in span])).alias("confidence"), best("t").alias("text_language"),
+        "key", best("evidence").alias("language"), F.array_max(_shares(F.col("evidence"))).alias("confidence"),
+        best("logs").alias("text_language"),
     )
 
 
@@ -195,16 +216,21 @@ def page_evidence(pages: DataFrame, model: LetterModel) -> DataFrame:
     )
 
 
-def in_known_language(docs: DataFrame, model: LetterModel) -> DataFrame:
-    """Drop documents whose text no known language explains, whatever they declare.
+def in_known_language(docs: DataFrame, model: LetterModel, host: str = "source") -> DataFrame:
+    """Drop documents in none of the known languages, by text, declared ``lang`` and ``host`` together.
 
-    A document that declares a known language and has no letters is kept.
+    A document without letters is judged by the other two. Only the ids of
+    dropped documents are joined, so texts stay where they are.
     """
-    logs = text_evidence("text", model)
-    known = F.array_max(F.slice(logs, 1, len(model.languages) - 1))
-    unknown = F.element_at(logs, -1)
-    silent = (unknown == 0) & F.col("lang").isin(model.languages[:-1])
-    return docs.where((known > unknown) | F.coalesce(silent, F.lit(False)))
+    mark = F.xxhash64("doc_id", "text")
+    evidence = docs.select(
+        F.struct("doc_id", mark.alias("mark")).alias("key"), language_code("lang").alias("declared"),
+        F.lit("").alias("suffix"), F.col(host).cast("string").alias("host"), text_evidence("text", model).alias("logs"),
+    )
+    unknown = fused(evidence, model).where(F.col("language") == UNKNOWN).select("key.*").distinct()
+    unknown = stored(unknown.toDF("unknown_id", "unknown_mark"), "language")
+    same = docs["doc_id"].eqNullSafe(unknown["unknown_id"]) & (mark == unknown["unknown_mark"])
+    return docs.join(unknown, same, "left_anti")
 
 
 def page_languages(spark: SparkSession, root: str) -> DataFrame:
