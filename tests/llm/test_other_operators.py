@@ -48,6 +48,15 @@ def test_archives_round_trip(spark):
             assert whole.read().startswith(b"WARC/1.1\r\n")
 
 
+def test_archive_folders_are_named_for_every_task(spark):
+    assert warc.shared_folder(spark, "/data/x y") == "file:///data/x y"
+    assert warc.shared_folder(spark, "s3a://bucket/pages") == "s3://bucket/pages"
+    assert warc.shared_folder(spark, "hdfs://name:8020/pages") == "hdfs://name:8020/pages"
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    folder = new_work_dir(spark, "no-pages")
+    assert warc.read_archives(warc.write_archives(pages, folder), folder).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7)]
     got = components.components(spark.createDataFrame(links, "u long, v long").repartition(6)).collect()
@@ -87,6 +96,14 @@ def test_repeated_lines_do_not_change_the_parent(spark):
     assert got == {1: None, 2: None, 3: None, 4: 2, 5: 3, 6: None, 7: 6, 8: None, 9: 3}
 
 
+def test_deep_quotes_and_no_messages(spark):
+    # Invented mail: one line is nothing but quote marks.
+    mail = [("t", 1, "ann", "hello"), ("t", 2, "bob", ">" * 200_000 + " deep\n> hello\nyes"), ("t", 3, "cyd", "> " * 50_000)]
+    docs = spark.createDataFrame(mail, "thread string, message_id long, author string, text string")
+    assert {r.message_id: (r.parent_id, r.text) for r in quotes.conversations(docs).collect()} == {1: (None, "hello"), 2: (1, "yes"), 3: (None, "")}
+    assert quotes.conversations(docs.limit(0)).count() == 0
+
+
 def test_long_reply_chains_reach_their_first_message(spark):
     # Invented mail: each message quotes the one before it, and a second reply joins halfway.
     mail = [("t", i, "ann", f"> line {i - 1}\nline {i}") for i in range(1, 22)] + [("t", 30, "bob", "> line 10\nelse")]

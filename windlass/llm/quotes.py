@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from windlass.llm.stored import stored
 
-_MARKS = r"^\s*((?:>\s?)+)"
+#: Marks with white space between them: one character class, so that long lines need no deep stack.
+_MARKS = r"^([\s>]*>)\s?"
 
 
 def _normalised(line: Column) -> Column:

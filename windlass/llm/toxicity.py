@@ -23,8 +23,8 @@ from windlass.sources.tables import read_table
 BUCKETS = 1 << 20
 #: Longer words also count by their first bytes, which inflected forms share.
 STEM_BYTES = (6, 8)
-#: Labelled documents to fit on, at most.
-SAMPLE_DOCUMENTS = 5_000
+#: Documents of each label to fit on, at most.
+SAMPLE_DOCUMENTS = 2_500
 #: Documents that must have a word before it gets a weight.
 LEAST_DOCUMENTS = 4
 L1 = 5e-4

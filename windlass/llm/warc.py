@@ -26,6 +26,8 @@ from windlass.session import new_work_dir
 from windlass.sources.tables import read_table
 
 FRAME_BYTES = 256 << 10
+#: Bytes of records, before packing, that one task reads back.
+READ_BYTES = 16 << 20
 BUNDLE_FRAMES = 256
 #: Marks of the seekable format: the skippable frame and the end of its table.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -34,6 +36,15 @@ INDEX = "page_id long, bundle string, frame int, offset int, size int"
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
 
+def shared_folder(spark: SparkSession, folder: str) -> str:
+    """``folder`` as tasks must name it: with the scheme of Spark's default storage if it has none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.toUri().getScheme() is None:
+        path = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
+    scheme, _, rest = path.toString().partition(":")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest.removeprefix('//')}"
+
+
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -135,6 +146,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     of that page are each written whole. A null html is an empty payload.
     ``folder`` must be on storage that all executors share.
     """
+    folder = shared_folder(pages.sparkSession, folder)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"))
@@ -180,7 +192,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 
 
 def read_archives(index: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
-    """Read the records that ``index`` lists, frame by frame."""
+    """Read the records that ``index`` lists, frame by frame, in as many tasks as their bytes need."""
+    folder = shared_folder(index.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
@@ -196,7 +209,8 @@ def read_archives(index: DataFrame, folder: str, with_payload: bool = True) -> D
                     ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())]))
 
     frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("offset", "size")).alias("records"))
-    return frames.mapInArrow(read, RECORDS)
+    total = index.agg(F.sum("size")).first()[0] or 0
+    return frames.repartition(1 + total // READ_BYTES, "bundle", "frame").mapInArrow(read, RECORDS)
 
 
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
