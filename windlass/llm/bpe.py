@@ -29,7 +29,7 @@ ENCODE_BYTES = 256 << 10
 #: A white-space character between two visible ASCII ones always begins a word.
 _BREAK = re.compile(rb"(?<=[!-~])[ \n](?=[!-~])")
 #: Encoded words are kept from slice to slice until they hold this many ids.
-KNOWN_IDS = 3_000_000
+KNOWN_IDS = 1_000_000
 
 _NO_PAIR = np.int64(1 << 40)
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)

@@ -22,8 +22,8 @@ from windlass.sources.tables import read_table
 
 CAPACITY = 2048
 END_ID = 1
-#: Tokens that are packed together, about 500 sequences.
-WINDOW_TOKENS = 1 << 20
+#: Tokens that are packed together, about 128 sequences.
+WINDOW_TOKENS = 1 << 18
 #: Model width: a piece of 6 widths costs as much for attention as for all else.
 WIDTH = 1024
 

@@ -25,7 +25,7 @@ from windlass.sources.tables import read_table
 
 BLOCK = 128
 #: A shard is closed once it has this many postings.
-SHARD_POSTINGS = 2_000_000
+SHARD_POSTINGS = 1_000_000
 #: Index rows that leave a task at a time.
 ROWS_OUT = 20_000
 #: Query terms that are sent to the shards together, about.

@@ -23,7 +23,7 @@ from windlass.sources.tables import read_table
 BUCKETS = 1 << 20
 #: Longer words also count by their first bytes, which inflected forms share.
 STEM_BYTES = (6, 8)
-#: Documents of each label to fit on, at most.
+#: Documents of each label to fit on, about.
 SAMPLE_DOCUMENTS = 2_500
 #: Documents that must have a word before it gets a weight.
 LEAST_DOCUMENTS = 4
