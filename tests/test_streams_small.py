@@ -173,6 +173,34 @@ def test_empty_null_and_padded_codes_stay_apart(spark, scratch_dir):
     assert sorted(str(r["_c1"]) for r in read_csv_glob(spark, f"{scratch_dir}/export", exact=True).collect()) == want
 
 
+def test_texts_with_line_breaks_and_marks_stay_whole(spark, scratch_dir):
+    # Made-up codes that hold line breaks, quotes, separators or the mark for NULL.
+    codes = ["a\nb", "a\r\nb", "\r", "\n", "\\N", "\\\\N", "tail\\", 'q"x', "a,b", " ", "", None, "plain"]
+    rows = [(i, f" {1714802703946 + i}\n", c, "3", "4\r", "0") for i, c in enumerate(codes)]
+    spark.createDataFrame(rows, "line_no long, time string, pid string, x string, y string, z string").write.parquet(
+        f"{scratch_dir}/accel_readings.parquet"
+    )
+    plans = [("all", [c for c in codes if c], 1, None, 0), ("five_way", [codes[0], codes[4]], 1, None, 0)]
+    spark.createDataFrame(plans, "plan_name string, pids array<string>, batch_size int, max_batches int, delay_s int").write.parquet(
+        f"{scratch_dir}/feed_plans.parquet"
+    )
+
+    def sent(df, pid="pid", keep=lambda c: True):
+        found = sorted(((r[pid], r["mag"]) for r in df.collect()), key=str)
+        return found == sorted(((c, 5.0) for c in codes if keep(c)), key=str)
+
+    assert sent(streams.magnitude_stream_job(spark, scratch_dir))
+    assert sent(streams.partitioned_magnitude_sink(spark, scratch_dir))
+    assert [r.pid for r in streams.stream_restart_job(spark, scratch_dir).orderBy("line_no").collect()] == codes
+    assert sent(streams.outputs_union(spark, scratch_dir), keep=lambda c: c in (codes[0], codes[4]))
+    assert sent(streams.plan_fanout_job(spark, scratch_dir).where("plan_name = 'all'"), keep=bool)
+    exported = streams.single_file_export(spark, scratch_dir)
+    assert sorted((str(r["_c1"]) for r in exported.collect())) == sorted(map(str, codes))
+    trimmed = sorted(str((c or "").strip(" \n\r\t") or None) for c in codes)
+    assert sorted(str(r["_c1"]) for r in streams.csv_glob_read(spark, scratch_dir).collect()) == trimmed
+    assert streams.csv_inferred_load(spark, scratch_dir).count() == len(codes)
+
+
 def test_stream_restarts_between_slices_without_changing_the_log(spark, small_root, monkeypatch):
     def log(slices):
         monkeypatch.setattr(rate, "DELIVERY_SLICES", slices)
