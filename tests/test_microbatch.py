@@ -5,10 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.windows_fixtures import SCHEMA, at, late_rows
+from tests.update_log import windowed_update_log
 from windlass.operators.microbatch import (
     assign_delivery_batches,
     delivery_batches,
-    windowed_update_log,
 )
 
 EPOCH = dt.datetime(1970, 1, 1)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from windlass.operators.microbatch import assign_delivery_batches, windowed_update_log
+from tests.update_log import windowed_update_log
+from windlass.operators.microbatch import assign_delivery_batches
 from windlass.plans import accel, rate
 from windlass.streaming.magnitude import read_csv_sink, run_to_completion, start_csv_sink
 from windlass.streaming.magnitude import magnitude_stream

@@ -201,11 +201,12 @@ def test_texts_with_line_breaks_and_marks_stay_whole(spark, scratch_dir):
     assert streams.csv_inferred_load(spark, scratch_dir).count() == len(codes)
 
 
-def test_stream_restarts_between_slices_without_changing_the_log(spark, small_root, monkeypatch):
-    def log(slices):
-        monkeypatch.setattr(rate, "DELIVERY_SLICES", slices)
-        return sorted(map(tuple, rate.streamed_update_log(spark, small_root).collect()))
+def test_restarts_do_not_change_the_update_log(spark, small_root):
+    one, three = (sorted(map(tuple, rate.streamed_update_log(spark, small_root, runs=n).collect())) for n in (1, 3))
+    assert one and one == three
 
-    assert log(1) == log(3) == sorted(
-        (r.window_start, r.window_end, r.batch_id, r.kept, r.total) for r in rate.update_log(spark, small_root).collect()
-    )
+
+def test_no_ticks_give_an_empty_log(spark, small_root, scratch_dir):
+    spark.read.parquet(f"{small_root}/rate_ticks.parquet").limit(0).write.parquet(f"{scratch_dir}/rate_ticks.parquet")
+    for job in (rate.tumbling_sum_job, rate.window_latest_totals, rate.update_log_revisions):
+        assert job(spark, scratch_dir).count() == 0

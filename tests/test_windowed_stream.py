@@ -9,7 +9,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.windows_fixtures import BASE, LATE_BATCHES, SCHEMA, at, late_rows
-from windlass.operators.microbatch import assign_delivery_batches, windowed_update_log
+from tests.update_log import windowed_update_log
+from windlass.operators.microbatch import assign_delivery_batches
 from windlass.streaming.replay import feed_batches, replay_session_settings
 from windlass.streaming.windowed_sum import (
     export_memory_log,

@@ -9,15 +9,17 @@ and recompute the stream's update log, its late drops and its latest totals.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from windlass.operators.joins import bounded_side
 from windlass.operators.microbatch import (
     assign_delivery_batches,
     delivery_batches,
     kept_in_window,
-    windowed_update_log,
 )
 from windlass.session import new_work_dir
 from windlass.sinks.files import export_single_json, read_window_log_json
@@ -25,17 +27,17 @@ from windlass.sources.tables import read_table
 from windlass.streaming.replay import run_deliveries
 from windlass.streaming.windowed_sum import (
     read_changelog,
-    read_latest_totals,
+    read_upserts,
     start_changelog,
-    windowed_sums,
+    start_upserts,
 )
 
 WINDOW = "30 seconds"
 SLIDE = "15 seconds"
 TRIGGER_SECONDS = 20
 DELAY_SECONDS = 5
-# Runs in which the recorded ticks reach the stream, one micro-batch each.
-DELIVERY_SLICES = 4
+TRIGGER = {"processingTime": f"{TRIGGER_SECONDS} seconds"}
+LOG_SCHEMA = "window_start timestamp, window_end timestamp, batch_id bigint, kept bigint, total bigint"
 
 
 def _ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -111,89 +113,102 @@ def window_late_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def update_log(spark: SparkSession, root: str, slide: str | None = None) -> DataFrame:
-    """The stream's update log: one row per window and batch that changed it."""
-    return windowed_update_log(
-        _batched(spark, root), event="timestamp", value="value", size=WINDOW, slide=slide
-    )
-
+def _stream_ticks(
+    spark: SparkSession, root: str, work: str, start: Callable[[DataFrame], StreamingQuery], *,
+    slide: str | None, runs: int, seconds: int,
+) -> bool:
+    """Stream the ticks into sums per window and recorded trigger; False if there are none.
 
-def streamed_update_log(
-    spark: SparkSession, root: str, slide: str | None = None, slices: int = DELIVERY_SLICES
-) -> DataFrame:
-    """The update log as a watermarked stream of the ticks writes it.
-
-    The ticks are delivered in a few slices of whole trigger intervals, each run
+    Ticks are delivered in ``runs`` parts of whole trigger intervals, each run
     from the checkpoint the last one left. A tick counts for the trigger that
-    took it and is dropped by the watermark that trigger had; the stream reports
-    each window's sum per trigger in update mode, and a retried batch replaces
-    its own rows. Running totals are taken from that changelog and stored. The
-    result does not depend on the number of slices.
+    took it and is dropped by the watermark that trigger had, so the sums do not
+    depend on the number of runs.
     """
-    work = new_work_dir(spark, "rate_stream")
-    watched, changes = f"{work}/watched", f"{work}/changelog"
-    ticks = _ticks(spark, root)
+    watched, ticks = f"{work}/watched", _ticks(spark, root)
     triggers = bounded_side(
-        delivery_batches(ticks, interval_seconds=TRIGGER_SECONDS, delay_seconds=DELAY_SECONDS).select(
+        delivery_batches(ticks, interval_seconds=seconds, delay_seconds=DELAY_SECONDS).select(
             "interval", F.col("batch_id").alias("trigger_id"), "drop_cutoff"
         )
     )
-    shares = [i / slices for i in range(1, slices)]
-    cuts = triggers.agg(F.percentile_approx("interval", shares)).first()[0]
+    cuts = triggers.agg(F.percentile_approx("interval", [i / runs for i in range(runs + 1)])).first()[0]
     if cuts is None:
-        return update_log(spark, root, slide)
-    edges = [None, *sorted(set(cuts)), None]
+        return False
+    edges = [None, *sorted({*cuts[1:-1]} - {cuts[-1]}), None]
 
     def delivery(after: int | None, to: int | None) -> DataFrame:
         def end(interval: int) -> Column:
-            return F.timestamp_micros(F.lit((interval + 1) * TRIGGER_SECONDS * 1_000_000))
+            return F.timestamp_micros(F.lit((interval + 1) * seconds * 1_000_000))
 
         part = ticks if after is None else ticks.where(F.col("delivered_at") >= end(after))
         return part if to is None else part.where(F.col("delivered_at") < end(to))
 
     ticks.limit(0).write.parquet(watched)
-    source = spark.readStream.schema(ticks.schema).parquet(watched)
-    interval = F.floor(F.unix_micros("delivered_at") / F.lit(TRIGGER_SECONDS * 1_000_000))
+    interval = F.floor(F.unix_micros("delivered_at") / F.lit(seconds * 1_000_000))
     win = F.window("timestamp", WINDOW, slide) if slide else F.window("timestamp", WINDOW)
     sums = (
-        source.withWatermark("timestamp", f"{DELAY_SECONDS} seconds")
+        spark.readStream.schema(ticks.schema).parquet(watched)
+        .withWatermark("timestamp", f"{DELAY_SECONDS} seconds")
         .withColumn("interval", interval)
         .join(triggers, "interval")
         .select(win.alias("window"), "trigger_id", "drop_cutoff", "value")
         .where(kept_in_window(F.col("window.end")))
         .groupBy("window", "trigger_id")
-        .agg(F.sum("value").alias("change"), F.count(F.lit(1)).alias("rows"))
-    )
-    run_deliveries(
-        spark,
-        (delivery(*pair) for pair in zip(edges[:-1], edges[1:])),
-        watched,
-        lambda: start_changelog(sums, changes, f"{work}/checkpoint", trigger={"availableNow": True}),
+        .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("kept"))
     )
+    run_deliveries(spark, (delivery(*pair) for pair in zip(edges[:-1], edges[1:])), watched, lambda: start(sums))
+    return True
+
+
+def streamed_update_log(
+    spark: SparkSession, root: str, slide: str | None = None, *, runs: int = 1, seconds: int = TRIGGER_SECONDS
+) -> DataFrame:
+    """The update log of a watermarked stream of the ticks: one row per window and trigger that changed it.
+
+    The stream reports each window's sum per trigger in update mode, and a
+    retried batch replaces its own rows. Running totals are taken from that
+    changelog and stored.
+    """
+    work = new_work_dir(spark, "rate_stream")
+    changes = f"{work}/changelog"
+
+    def start(sums: DataFrame) -> StreamingQuery:
+        return start_changelog(sums, changes, f"{work}/checkpoint", trigger=TRIGGER)
+
+    if not _stream_ticks(spark, root, work, start, slide=slide, runs=runs, seconds=seconds):
+        return spark.createDataFrame([], LOG_SCHEMA)
     running = Window.partitionBy("window_start").orderBy("trigger_id").rowsBetween(Window.unboundedPreceding, 0)
     read_changelog(spark, changes).select(
         "window_start", "window_end", F.col("trigger_id").alias("batch_id"),
-        F.sum("rows").over(running).alias("kept"), F.sum("change").over(running).alias("total"),
+        F.sum("kept").over(running).alias("kept"), F.sum("total").over(running).alias("total"),
     ).write.parquet(f"{work}/log")
     return spark.read.parquet(f"{work}/log")
 
 
-def _latest(log: DataFrame) -> DataFrame:
-    return log.groupBy("window_start", "window_end").agg(
-        F.max_by("total", "batch_id").alias("total"),
-        F.max_by("kept", "batch_id").alias("kept"),
-        F.max("batch_id").alias("last_batch_id"),
-    )
+def _latest_totals(spark: SparkSession, root: str, slide: str | None = None, seconds: int = TRIGGER_SECONDS) -> DataFrame:
+    """One row per window, kept up to date by the stream; it stops and resumes halfway."""
+    work = new_work_dir(spark, "rate_totals")
+    table, keys = f"{work}/table", ("window_start", "window_end")
+
+    def start(sums: DataFrame) -> StreamingQuery:
+        rows = sums.select(
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "total", "kept",
+            F.col("trigger_id").alias("last_batch_id"),
+        )
+        return start_upserts(rows, table, f"{work}/checkpoint", keys, "last_batch_id", trigger=TRIGGER)
+
+    if not _stream_ticks(spark, root, work, start, slide=slide, runs=2, seconds=seconds):
+        return spark.createDataFrame([], LOG_SCHEMA.replace("batch_id", "last_batch_id"))
+    return read_upserts(spark, table)
 
 
 def window_latest_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Final total per tumbling window: the latest revision in the update log."""
-    return _latest(streamed_update_log(spark, root))
+    """Final total per tumbling window, from a table that every batch of the stream updates."""
+    return _latest_totals(spark, root).select("window_start", "window_end", "total", "kept", "last_batch_id")
 
 
 def sliding_latest_totals(spark: SparkSession, root: str) -> DataFrame:
     """Final total per sliding window under the watermark."""
-    return _latest(update_log(spark, root, SLIDE)).drop("last_batch_id")
+    return _latest_totals(spark, root, SLIDE).select("window_start", "window_end", "total", "kept")
 
 
 def _publish_and_export(spark: SparkSession, log: DataFrame, job: str) -> DataFrame:
@@ -234,7 +249,7 @@ def changelog_restart(spark: SparkSession, root: str) -> DataFrame:
     The second run resumes from the first one's checkpoint with its watermark,
     and both write to the same stored log, which equals that of one run.
     """
-    return streamed_update_log(spark, root, slices=2).drop("kept")
+    return streamed_update_log(spark, root, runs=2).drop("kept")
 
 
 def update_log_revisions(spark: SparkSession, root: str) -> DataFrame:
@@ -258,41 +273,12 @@ def update_log_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 def window_log_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Export the tumbling update log as one JSON Lines file, read it back, flatten."""
-    return _publish_and_export(spark, update_log(spark, root), "rate_tumbling_log_export")
-
-
-REPLAY_INTERVAL_SECONDS = 3600
+    return _publish_and_export(spark, streamed_update_log(spark, root), "rate_tumbling_log_export")
 
 
 def hourly_replay_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the ticks through the real watermarked stream, one batch per delivery hour.
-
-    The ticks are staged by delivery hour; each hour is appended to the watched
-    folder and processed before the next, so every micro-batch is one hour of
-    deliveries. The stream keeps a changelog per batch, and the result is the
-    latest total per 30-second window. It equals the micro-batch model with
-    hour-long intervals, which checks Spark's own watermark against the model on
-    the whole table.
-    """
-    work = new_work_dir(spark, "rate_hourly_replay")
-    ticks = _ticks(spark, root)
-    hour = F.floor(F.unix_micros("delivered_at") / F.lit(REPLAY_INTERVAL_SECONDS * 1_000_000))
-    ticks.withColumn("hour", hour).write.partitionBy("hour").parquet(f"{work}/staged")
-    staged = spark.read.parquet(f"{work}/staged")
-    # One row per delivery hour: bounded by the time span, not by the row count.
-    hours = sorted(r.hour for r in staged.select("hour").distinct().collect())
-    if not hours:
-        return window_latest_totals(spark, root).drop("kept")
-    watched, log = f"{work}/watched", f"{work}/changelog"
-    ticks.limit(0).write.parquet(watched)
-    agg = windowed_sums(spark.readStream.schema(ticks.schema).parquet(watched))
-    run_deliveries(
-        spark,
-        (staged.where(F.col("hour") == h).drop("hour") for h in hours),
-        watched,
-        lambda: start_changelog(agg, log, f"{work}/checkpoint", trigger={"availableNow": True}),
-    )
-    return read_latest_totals(spark, log).select("window_start", "window_end", "total", "last_batch_id")
+    """Latest total per window if the stream had run once an hour, when far fewer ticks come too late."""
+    return _latest_totals(spark, root, seconds=3600).select("window_start", "window_end", "total", "last_batch_id")
 
 
 # Shared pieces of the result SQL: delivery batches and the watermark.

@@ -11,13 +11,13 @@ decisions, so a replayed query must be started with
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from windlass.session import conf_set
-from windlass.streaming.magnitude import run_to_completion
 
 
 def replay_session_settings(spark: SparkSession) -> None:
@@ -32,16 +32,30 @@ def feed_batches(query: StreamingQuery, batches: Iterable[DataFrame], watched: s
         query.processAllAvailable()
 
 
+def stop_after_input(query: StreamingQuery) -> None:
+    """Stop a query on a fixed cadence once it has committed a batch of input.
+
+    Its first trigger fires at once and takes every file that is there.
+    """
+    try:
+        while query.isActive and not any(p["numInputRows"] for p in query.recentProgress):
+            time.sleep(0.05)
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
+    finally:
+        query.stop()
+
+
 def run_deliveries(
     spark: SparkSession, deliveries: Iterable[DataFrame], watched: str, start: Callable[[], StreamingQuery]
 ) -> None:
     """Append each delivery while the stream is stopped, then run it on its checkpoint.
 
-    ``start`` starts the query with an ``availableNow`` trigger. The stream never
-    sees half a delivery, however many files it has, and each one is a
-    micro-batch. Every run but the first is a restart from the checkpoint.
+    The stream never sees half a delivery, however many files it has, and each
+    one is a micro-batch, so none may be empty. Every run but the first is a
+    restart from the checkpoint.
     """
     with conf_set(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
         for delivery in deliveries:
             delivery.write.mode("append").parquet(watched)
-            run_to_completion(start())
+            stop_after_input(start())

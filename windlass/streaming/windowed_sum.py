@@ -17,6 +17,8 @@ Outputs:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -130,6 +132,35 @@ def start_changelog(
     return _start(w, agg.sparkSession, partitions)
 
 
+def upsert_sums(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], latest: str) -> None:
+    """Add a batch of sums to the table at ``path``, one row per ``keys``.
+
+    Each batch writes the table's next version from the one before it, so a
+    retried batch leaves the table as one clean run would. Columns are added up,
+    but for ``latest``, whose greatest value is kept.
+    """
+    spark = batch.sparkSession
+    if batch_id > 0:
+        batch = batch.unionByName(spark.read.schema(batch.schema).parquet(f"{path}/version={batch_id - 1}"))
+    sums = (F.sum(c).alias(c) for c in batch.columns if c not in (*keys, latest))
+    batch.groupBy(*keys).agg(*sums, F.max(latest).alias(latest)).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+
+
+def start_upserts(
+    sums: DataFrame, path: str, checkpoint: str, keys: Sequence[str], latest: str, *, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep one up-to-date row per ``keys`` from a stream of sums; see :func:`upsert_sums`."""
+    writer = _writer(sums, checkpoint, trigger)
+    return _start(writer.foreachBatch(lambda batch, number: upsert_sums(batch, number, path, keys, latest)), sums.sparkSession, None)
+
+
+def read_upserts(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table that :func:`start_upserts` keeps."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")
+
+
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     """The changelog: window_start, window_end, batch_id, then keys and aggregates."""
     log = spark.read.parquet(path)
