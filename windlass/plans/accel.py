@@ -24,9 +24,9 @@ from windlass.operators.projections import first_rows
 from windlass.operators.readings import reject_reason, with_typed_fields
 from windlass.operators.sequence import max_of_earlier, number_within_key
 from windlass.plans.reading_sql import TYPED_LINES_SQL, trim_sql
-from windlass.session import new_work_dir
-from windlass.streaming.replay import run_deliveries
-from windlass.streaming.windowed_sum import read_latest_totals, start_changelog, windowed_sums
+from windlass.session import conf_set, new_work_dir
+from windlass.streaming.magnitude import run_to_completion
+from windlass.streaming.windowed_sum import start_changelog
 from windlass.sources.tables import read_table
 
 CHUNK_LINES = 500
@@ -35,10 +35,8 @@ WINDOW = "30 seconds"
 SLIDE = "15 seconds"
 # Rank error of the approximate quantiles: at most 1/ACCURACY of the count.
 QUANTILE_ACCURACY = 10_000
-# Micro-batches of the whole-table replay of the per-participant window stream.
-REPLAY_BATCHES = 16
-# Runs in which the numbered lines reach the window stream, one micro-batch each.
-STREAM_SLICES = 4
+# Parts of the export for the totals of a stream that seldom runs.
+LARGE_BATCHES = 16
 CHANGELOG_SCHEMA = "pid string, window_start timestamp, batch_id bigint, readings bigint, sum_mag double"
 # Longest pause, in seconds, inside one recording session.
 SESSION_GAP_SECONDS = 10
@@ -316,37 +314,32 @@ def distinct_pids_per_minute_approx(spark: SparkSession, root: str) -> DataFrame
     )
 
 
-def magnitude_window_changelog(spark: SparkSession, root: str) -> DataFrame:
+def magnitude_window_changelog(spark: SparkSession, root: str, batch_lines: int = CHUNK_LINES) -> DataFrame:
     """Update log of per-pid 30-second window counts and magnitude sums.
 
     Lines count in line order, 500 to a batch, under a 5-second watermark; each
     row is one revision of a (pid, window) by the batch that changed it. The
-    numbered lines reach a watermarked stream in a few slices of whole batches,
-    each run from the checkpoint the last one left. The stream reports every
-    batch's share of a window in update mode, and a retried slice replaces its
-    own rows. Running totals are taken from that changelog and stored. The
-    result does not depend on the number of slices.
+    numbered lines are written once, and a watermarked stream reads them. It
+    reports every batch's share of a window in update mode. Running totals are
+    taken from that changelog and stored.
     """
     work = new_work_dir(spark, "pid_window_stream")
-    watched, changes = f"{work}/watched", f"{work}/changelog"
+    numbered, changes = f"{work}/numbered", f"{work}/changelog"
     usable = F.col("pid").isNotNull() & F.col("event_time").isNotNull() & F.col("mag").isNotNull()
-    batch = F.floor((F.col("seq") - 1) / F.lit(CHUNK_LINES)).cast("bigint")
+    batch = F.floor((F.col("seq") - 1) / F.lit(batch_lines)).cast("bigint")
     # Unusable lines stay, without a time, because they count towards their batch.
-    typed = bounded_side(
-        with_typed_fields(number_within_key(_lines(spark, root), None, "line_no", out="seq")).select(
-            "pid", "mag", "seq", F.when(usable, F.col("event_time")).alias("event_time"), batch.alias("line_batch")
-        )
-    )
-    last = typed.agg(F.max("line_batch")).first()[0]
-    if last is None:
+    with_typed_fields(number_within_key(_lines(spark, root), None, "line_no", out="seq")).select(
+        "pid", "mag", "seq", F.when(usable, F.col("event_time")).alias("event_time"), batch.alias("line_batch")
+    ).write.parquet(numbered)
+    typed = spark.read.parquet(numbered)
+    if typed.where("event_time is not null").isEmpty():
         return spark.createDataFrame([], CHANGELOG_SCHEMA)
     cutoffs = bounded_side(
-        ordinal_batches(typed, seq="seq", event="event_time", batch_rows=CHUNK_LINES)
+        ordinal_batches(typed, seq="seq", event="event_time", batch_rows=batch_lines)
         .withColumnRenamed("batch_id", "line_batch")
     )
-    typed.limit(0).write.parquet(watched)
     sums = (
-        spark.readStream.schema(typed.schema).parquet(watched)
+        spark.readStream.schema(typed.schema).parquet(numbered)
         .where(F.col("event_time").isNotNull())
         .withWatermark("event_time", "5 seconds")
         .join(cutoffs, "line_batch", "left")
@@ -355,13 +348,8 @@ def magnitude_window_changelog(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("pid", "window", "line_batch")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("mag").alias("change"))
     )
-    edges = [i * (last + 1) // STREAM_SLICES for i in range(STREAM_SLICES + 1)]
-    run_deliveries(
-        spark,
-        (typed.where(F.col("line_batch").between(a, b - 1)) for a, b in zip(edges[:-1], edges[1:]) if a < b),
-        watched,
-        lambda: start_changelog(sums, changes, f"{work}/checkpoint", trigger={"availableNow": True}),
-    )
+    with conf_set(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        run_to_completion(start_changelog(sums, changes, f"{work}/checkpoint", trigger={"availableNow": True}))
     log = spark.read.schema(
         "pid string, window_start timestamp, line_batch bigint, lines bigint, change double"
     ).parquet(changes)
@@ -379,13 +367,13 @@ def magnitude_window_changelog(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def window_latest_stats(spark: SparkSession, root: str) -> DataFrame:
+def window_latest_stats(spark: SparkSession, root: str, batch_lines: int = CHUNK_LINES) -> DataFrame:
     """Final per-pid window counts and magnitude sums after the watermark.
 
     The latest revision of every (pid, window) in the changelog stream: what a
     dashboard keyed by participant and window shows once all lines are in.
     """
-    log = magnitude_window_changelog(spark, root)
+    log = magnitude_window_changelog(spark, root, batch_lines)
     return log.groupBy("pid", "window_start").agg(
         F.max_by("readings", "batch_id").alias("readings"),
         F.max_by("sum_mag", "batch_id").alias("sum_mag"),
@@ -462,47 +450,12 @@ def recording_sessions(
     )
 
 
-def window_replay_totals(
-    spark: SparkSession, root: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """Replay every line through the real per-participant window stream.
-
-    Lines are cut in line order into ``batches`` equal runs; each run is
-    appended to the watched folder and processed before the next, so every
-    micro-batch is one run. The stream keeps per-(pid, window) counts and
-    magnitude sums under the 5-second watermark in a changelog, and the result
-    is the latest revision of each. It equals the changelog model with runs of
-    that length, which checks Spark's keyed watermark state on the whole table.
+def window_replay_totals(spark: SparkSession, root: str, batches: int = LARGE_BATCHES) -> DataFrame:
+    """Final per-pid window counts and sums if the stream took the export in a few large batches.
+
+    Far fewer lines come too late then, as lateness is judged batch by batch.
     """
-    work = new_work_dir(spark, "pid_window_replay")
-    lines = _lines(spark, root)
-    size = max(1, -(-lines.count() // batches))
-    run = F.floor((F.col("seq") - 1) / F.lit(size))
-    staged_path = f"{work}/staged"
-    number_within_key(lines, None, "line_no", out="seq").withColumn(
-        "run", run.cast("bigint")
-    ).drop("seq").write.partitionBy("run").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    # One row per run: at most ``batches``.
-    runs = sorted(r.run for r in staged.select("run").distinct().collect())
-    watched, log = f"{work}/watched", f"{work}/changelog"
-    if not runs:
-        return window_latest_stats(spark, root)
-    staged.limit(0).drop("run").write.parquet(watched)
-    typed = with_typed_fields(spark.readStream.schema(lines.schema).parquet(watched))
-    usable = typed.where(
-        F.col("pid").isNotNull() & F.col("event_time").isNotNull() & F.col("mag").isNotNull()
-    )
-    agg = windowed_sums(usable, time="event_time", value="mag", keys=("pid",), count_name="readings")
-    run_deliveries(
-        spark,
-        (staged.where(F.col("run") == k).drop("run") for k in runs),
-        watched,
-        lambda: start_changelog(agg, log, f"{work}/checkpoint", trigger={"availableNow": True}),
-    )
-    return read_latest_totals(spark, log, keys=("pid",)).select(
-        "pid", "window_start", "readings", F.col("total").alias("sum_mag"), "last_batch_id"
-    )
+    return window_latest_stats(spark, root, max(1, -(-_lines(spark, root).count() // batches)))
 
 
 # --- Result SQL ----------------------------------------------------------------
