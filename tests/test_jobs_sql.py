@@ -56,6 +56,8 @@ STREAM_JOBS = [
     (rate.update_log_revisions, rate.UPDATE_LOG_REVISIONS_SQL),
     (rate.hourly_replay_totals, rate.HOURLY_REPLAY_TOTALS_SQL),
     (accel.window_replay_totals, accel.WINDOW_REPLAY_TOTALS_SQL),
+    (streams.silence_alarm_job, streams.SILENCE_ALARMS_SQL),
+    (streams.curated_stream_job, streams.CURATED_READINGS_SQL),
     (streams.magnitude_stream_job, streams.MAGNITUDE_STREAM_SQL),
     (streams.stream_restart_job, streams.STREAM_RESTART_SQL),
     (streams.partitioned_magnitude_sink, streams.PARTITIONED_SINK_SQL),
