@@ -44,6 +44,8 @@ BATCH_JOBS = [
     (accel.window_latest_stats, accel.WINDOW_LATEST_STATS_SQL),
     (accel.recording_sessions, accel.RECORDING_SESSIONS_SQL),
     (movement.magnitude_outliers, movement.MAGNITUDE_OUTLIERS_SQL),
+    (movement.shared_movements, movement.SHARED_MOVEMENTS_SQL),
+    (movement.step_cadence, movement.STEP_CADENCE_SQL),
     (movement.common_rate, movement.COMMON_RATE_SQL),
     (feeds.split_by_plan, feeds.SPLIT_BY_PLAN_SQL),
     (feeds.common_chunk_count, feeds.COMMON_CHUNK_COUNT_SQL),

@@ -1,8 +1,14 @@
-"""Movement types: four groups in rising order, each window in the nearest one."""
+"""Movement jobs against plain Python and on made-up values."""
+
+import math
 
 import numpy as np
 
-from windlass.plans.movement import movement_types, trailing_moments
+import pytest
+
+from tests.conftest import data_root
+from windlass.operators import rollup
+from windlass.plans.movement import gravity_split, movement_types, quantile_rollup, readings, strengths, trailing_moments, usable_lines
 
 
 def test_windows_fall_into_the_nearest_of_four_types(spark, small_root):
@@ -35,3 +41,65 @@ def test_trailing_moments_equal_those_of_each_stretch():
         if len(before):
             assert np.allclose([mean[i], deviation[i]], [before.mean(), before.std()])
     assert len(trailing_moments(times[:0], values[:0], 50)[0]) == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_gravity_follows_each_reading(spark, scale):
+    root = f"{data_root()}/{scale}"
+    by_time = {}
+    for r in readings(spark.read.parquet(f"{root}/accel_readings.parquet")).collect():
+        by_time.setdefault((r.pid, r.micros), []).append((r.x, r.y, r.z))
+    want, before = {}, (None, 0, None)
+    for (pid, micros), values in sorted(by_time.items()):
+        value = np.mean(values, axis=0)
+        steady = value
+        if pid == before[0]:
+            steady = before[2] + (1 - math.exp((before[1] - micros) / 1e6)) * (value - before[2])
+        want[pid, micros] = (*steady, math.dist(value, steady))
+        before = pid, micros, steady
+    rows = gravity_split(spark, root).selectExpr("pid", "unix_micros(time) AS t", "gravity_x", "gravity_y", "gravity_z", "motion").collect()
+    got = {(r.pid, r.t): tuple(r)[2:] for r in rows}
+    assert len(rows) == len(got) and got.keys() == want.keys()
+    assert max(np.abs(np.subtract(got[k], want[k])).max() for k in want) < 1e-9
+
+
+def test_a_made_up_swing_gives_back_its_cadence():
+    seconds = np.sort(np.random.default_rng(2).uniform(0, 30, 900))
+    values = 1 + 0.2 * np.sin(2 * np.pi * 1.8 * seconds)
+    found = strengths(np.tile(seconds, 2), np.append(values, np.ones(900)), np.array([0, 900]))
+    assert found[0].argmax() + 15 == 54 and found[0].max() > 0.45 and np.isnan(found[1]).all()
+
+
+def _within_rank_error(rows, lines):
+    mags = {}
+    for r in lines:
+        for period, hours in (("hour", 1), ("day", 24)):
+            mags.setdefault((r.pid, period, r.micros // 3_600_000_000 // hours * hours * 3600), []).append(r.mag)
+    assert {(r.pid, r.period, r.start) for r in rows} == mags.keys()
+    for r in rows:
+        values = np.sort(mags[r.pid, r.period, r.start])
+        assert r.readings == len(values)
+        for name, q in rollup.QUANTILES.items():
+            low, high = np.searchsorted(values, r[name], "left") + 1, np.searchsorted(values, r[name], "right")
+            rank = math.ceil(round(q * len(values), 9))
+            assert low <= high and low - 0.005 * len(values) <= rank <= high + 0.005 * len(values)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_quantiles_of_hours_and_days(spark, scale):
+    root = f"{data_root()}/{scale}"
+    rows = quantile_rollup(spark, root).selectExpr("*", "unix_seconds(period_start) AS start").collect()
+    _within_rank_error(rows, usable_lines(spark.read.parquet(f"{root}/accel_readings.parquet")).collect())
+
+
+def test_portions_add_up_in_any_order(spark, scratch_dir):
+    rng = np.random.default_rng(4)
+    rows = [("A", int(h) * 3_600_000_000, float(v)) for h, v in zip(rng.integers(0, 720, 60_000), rng.normal(size=60_000))]
+    df = spark.createDataFrame(rows, "pid string, micros long, mag double")
+    for number, part in ((0, "mag > 1"), (1, "mag <= 0"), (1, "mag <= 0"), (2, "mag > 0 and mag <= 1")):
+        rollup.add_portion(df.where(part), "mag", scratch_dir, number)
+    month = rollup.merged_summaries(rollup.read_summaries(spark, scratch_dir, 2), "pid")
+    row, values = rollup.quantiles(month).first(), np.sort([v for *_, v in rows])
+    assert row.readings == len(values)
+    for name, q in rollup.QUANTILES.items():
+        assert abs(np.searchsorted(values, row[name]) / len(values) - q) < 0.005

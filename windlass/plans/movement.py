@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from windlass.functions.parsing import clean_text
 from windlass.operators.joins import bounded_side
 from windlass.operators.readings import AXES, with_typed_fields
+from windlass.operators.rollup import QUANTILES, add_portion, merged_summaries, quantiles, read_summaries
 from windlass.operators.sequence import time_slices
 from windlass.plans.reading_sql import TYPED_LINES_SQL, trim_sql
+from windlass.session import new_work_dir
 from windlass.sources.tables import read_table
 
 SECOND = 1_000_000
@@ -33,21 +35,29 @@ OUTLIER_DEVIATIONS = 3
 GRID = SECOND // 20
 LONGEST_PAUSE = SECOND
 MOVEMENT_TYPES = 4
+#: Movements this far apart at most are shared.
+TOGETHER = 2 * SECOND
+#: Steps a 30-second window, for 0.5 to 5 a second.
+CADENCES = range(15, 151)
 #: Starts of the clustering; the tightest result counts.
 CLUSTER_SEEDS = range(1, 6)
 
 
-def readings(lines: DataFrame) -> DataFrame:
-    """Each usable reading once: pid, micros (since the epoch), x, y, z, mag and its first line_no."""
+def usable_lines(lines: DataFrame) -> DataFrame:
+    """Lines with a participant, a set clock and three axes: pid, micros (since the epoch), x, y, z, mag, line_no."""
     typed = with_typed_fields(lines).select(
         F.upper(clean_text("pid")).alias("pid"), F.unix_micros("event_time").alias("micros"),
         *(F.col(f"{c}_num").alias(c) for c in AXES), "mag", "line_no",
     )
     # The observed count keeps the filter above the parsing, which would else run twice.
-    usable = typed.observe("movement_lines", F.count(F.lit(1)).alias("lines")).where(
+    return typed.observe("movement_lines", F.count(F.lit(1)).alias("lines")).where(
         "pid <> '' and micros <> 0 and mag is not null"
     )
-    return usable.groupBy("pid", "micros", *AXES).agg(F.min("line_no").alias("line_no"), F.first("mag").alias("mag"))
+
+
+def readings(lines: DataFrame) -> DataFrame:
+    """Each usable reading once, with its first line_no."""
+    return usable_lines(lines).groupBy("pid", "micros", *AXES).agg(F.min("line_no").alias("line_no"), F.first("mag").alias("mag"))
 
 
 def trailing_moments(times: np.ndarray, values: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,6 +111,122 @@ def magnitude_outliers(spark: SparkSession, root: str) -> DataFrame:
     return found.select("line_no", "pid", F.timestamp_micros("micros").alias("time"), "mag", "mean_before", "sd_before")
 
 
+def shared_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Sudden movements of two participants at most two seconds apart.
+
+    Movements meet in cells of two seconds, each one also in the cells beside its own.
+    """
+    found = bounded_side(magnitude_outliers(spark, root).select("line_no", "pid", "time"))
+    cell = F.floor(F.unix_micros("time") / F.lit(TOGETHER))
+    one = found.withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
+    other = found.select(*(F.col(c).alias(f"other_{c}") for c in found.columns)).withColumn(
+        "cell", F.floor(F.unix_micros("other_time") / F.lit(TOGETHER))
+    )
+    apart = F.abs(F.unix_micros("time") - F.unix_micros("other_time"))
+    return one.join(other, "cell").where((F.col("pid") < F.col("other_pid")) & (apart <= TOGETHER)).drop("cell")
+
+
+def followed(times: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Values that start at the first row and move towards each later one by 1 - exp(-seconds passed).
+
+    Each step is an affine map of the value before it. Composing neighbouring
+    maps, then pairs, then fours gives all of them in a few rounds.
+    """
+    passed = np.diff(times) / SECOND
+    kept = np.append(0.0, np.exp(-passed))[:len(times), None]
+    moved = values * np.append(1.0, -np.expm1(-passed))[:len(times), None]
+    step = 1
+    while step < len(times) and kept[step:].any():
+        moved[step:] = moved[step:] + kept[step:] * moved[:-step]
+        kept[step:] = kept[step:] * kept[:-step]
+        step *= 2
+    return moved
+
+
+def gravity_split(spark: SparkSession, root: str) -> DataFrame:
+    """Gravity and own movement in every reading, over each participant's whole recording.
+
+    Different readings at one time count as their mean. A slice of the recording
+    looks back by a minute, after which a reading's share in gravity is below
+    1e-26 of its size.
+    """
+    gravity = ["gravity_x", "gravity_y", "gravity_z"]
+
+    def split(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("micros")
+        values = part[list(AXES)].to_numpy()
+        steady = followed(part["micros"].to_numpy(), values)
+        part[gravity] = steady
+        part["motion"] = np.sqrt(((values - steady) ** 2).sum(axis=1))
+        return part.loc[part["own"], ["pid", "micros", *gravity, "motion"]]
+
+    means = readings(read_table(spark, root, "accel_readings")).groupBy("pid", "micros").agg(
+        *(F.avg(c).alias(c) for c in AXES)
+    )
+    found = time_slices(means, "micros", SLICE, before=60 * SECOND).groupBy("pid", "slice").applyInPandas(
+        split, "pid string, micros long, gravity_x double, gravity_y double, gravity_z double, motion double"
+    )
+    return found.select("pid", F.timestamp_micros("micros").alias("time"), *gravity, "motion")
+
+
+def strengths(seconds: np.ndarray, values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How strongly the values of each window swing at each of the cadences, 0 to 1.
+
+    ``first`` has the place of each window's first value. A window that does not
+    swing at all has no strengths.
+    """
+    size = np.diff(np.append(first, len(values)))
+    off = values - np.repeat(np.add.reduceat(values, first) / size, size)
+    still = np.maximum.reduceat(np.abs(off), first) < 1e-9
+    whole = size * np.add.reduceat(off * off, first)
+    turn = np.exp(-2j * np.pi * seconds / 30)
+    wave, found = off * turn ** CADENCES[0], []
+    for _ in CADENCES:
+        found.append(np.abs(np.add.reduceat(wave, first)) ** 2)
+        wave = wave * turn
+    return np.where(still, np.nan, np.array(found) / np.where(still, 1, whole)).T
+
+
+def step_cadence(spark: SparkSession, root: str) -> DataFrame:
+    """The frequency from 0.5 to 5 Hz at which each participant moves most, per 30-second window.
+
+    Readings need no even spacing. Of frequencies that are equally strong, the lowest counts.
+    """
+
+    def cadence(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("micros")
+        window = part["micros"].to_numpy() // (30 * SECOND)
+        starts, first, size = np.unique(window, return_index=True, return_counts=True)
+        found = strengths(part["micros"].to_numpy() % (30 * SECOND) / SECOND, part["mag"].to_numpy(), first)
+        top = found.max(axis=1)
+        lowest = (found >= top[:, None] - 1e-6).argmax(axis=1) + CADENCES[0]
+        return pd.DataFrame({
+            "pid": part["pid"].iloc[0], "start": starts * 30 * SECOND, "readings": size,
+            "cadence_hz": np.where(np.isnan(top), np.nan, lowest / 30), "strength": top,
+        })
+
+    rows = readings(read_table(spark, root, "accel_readings")).select("pid", "micros", "mag")
+    found = rows.groupBy("pid", F.floor(F.col("micros") / F.lit(SLICE))).applyInPandas(
+        cadence, "pid string, start long, readings long, cadence_hz double, strength double"
+    )
+    return found.select(
+        "pid", F.timestamp_micros("start").alias("window_start"), "readings",
+        *(F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("cadence_hz", "strength")),
+    )
+
+
+def quantile_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Quantiles of every participant's magnitudes per hour and per day, from stored hourly summaries."""
+    path = f"{new_work_dir(spark, 'quantile_rollup')}/summaries"
+    add_portion(usable_lines(read_table(spark, root, "accel_readings")), "mag", path, 0)
+    hours = read_summaries(spark, path, 0)
+    days = merged_summaries(hours.withColumn("hour", F.floor(F.col("hour") / 24) * 24), "pid", "hour")
+    both = hours.withColumn("period", F.lit("hour")).unionByName(days.withColumn("period", F.lit("day")))
+    return quantiles(both).select(
+        "pid", "period", F.timestamp_seconds(F.col("hour") * 3600).alias("period_start"), "readings", *QUANTILES
+    )
+
+
 def common_rate(spark: SparkSession, root: str) -> DataFrame:
     """All participants' readings on one 20 Hz grid, on straight lines between neighbours.
 
@@ -183,3 +309,23 @@ SELECT pid, make_timestamp(instant) AS "time",
        CASE WHEN u0 = instant THEN z0 ELSE z0 + (z1 - z0) * ((instant - u0) / (u1 - u0)) END AS z
 FROM e WHERE u0 = instant OR u1 - u0 <= 1000000
 """
+
+SHARED_MOVEMENTS_SQL = f"""
+WITH o AS ({MAGNITUDE_OUTLIERS_SQL})
+SELECT a.line_no, a.pid, a.time, b.line_no AS other_line_no, b.pid AS other_pid, b.time AS other_time
+FROM o a JOIN o b ON a.pid < b.pid AND abs(epoch_us(a.time) - epoch_us(b.time)) <= 2000000
+"""
+
+STEP_CADENCE_SQL = f"""
+WITH {_READINGS_SQL}, d AS (
+  SELECT pid, us // 30000000 AS w, us % 30000000 / 1e6 AS s, mag - avg(mag) OVER (PARTITION BY pid, us // 30000000) AS d FROM r
+), f AS (
+  SELECT pid, w, k, count(*) AS n, max(abs(d)) >= 1e-9 AS moves,
+         (sum(d * cos(2 * pi() * k * s / 30)) ** 2 + sum(d * sin(2 * pi() * k * s / 30)) ** 2) / (count(*) * nullif(sum(d * d), 0)) AS strength
+  FROM d, range(15, 151) t(k) GROUP BY pid, w, k
+), b AS (SELECT *, max(strength) OVER (PARTITION BY pid, w) AS top FROM f)
+SELECT pid, make_timestamp(w * 30000000) AS window_start, min(n) AS readings,
+       CASE WHEN bool_or(moves) THEN min(k) FILTER (WHERE strength >= top - 1e-6) / 30 END AS cadence_hz,
+       CASE WHEN bool_or(moves) THEN min(top) END AS strength
+FROM b GROUP BY pid, w
+"""
