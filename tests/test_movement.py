@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_root
 from windlass.operators import rollup
-from windlass.plans.movement import gravity_split, movement_types, quantile_rollup, readings, strengths, trailing_moments, usable_lines
+from windlass.plans.movement import gravity_split, movement_types, quantile_rollup, readings, shared_movements, strengths, trailing_moments, usable_lines
 
 
 def test_windows_fall_into_the_nearest_of_four_types(spark, small_root):
@@ -103,3 +103,16 @@ def test_portions_add_up_in_any_order(spark, scratch_dir):
     assert row.readings == len(values)
     for name, q in rollup.QUANTILES.items():
         assert abs(np.searchsorted(values, row[name]) / len(values) - q) < 0.005
+
+
+def test_movements_are_shared_up_to_two_seconds_apart(spark, scratch_dir):
+    # Made-up recordings: thirty nearly still readings, then one jolt each.
+    jolts = {"A": 10_000, "B": 12_000, "C": 12_001, "D": 8_000, "E": 30_000}
+    rows = [(pid, at - 3000 + 100 * i, 1 + i % 2 / 100) for pid, at in jolts.items() for i in range(30)]
+    rows += [(pid, at, 5.0) for pid, at in jolts.items()]
+    lines = [(i, str(1714802700000 + t), pid, str(x), "0", "0") for i, (pid, t, x) in enumerate(rows)]
+    spark.createDataFrame(lines, "line_no long, time string, pid string, x string, y string, z string").write.parquet(
+        f"{scratch_dir}/accel_readings.parquet"
+    )
+    got = sorted((r.pid, r.other_pid) for r in shared_movements(spark, scratch_dir).collect())
+    assert got == [("A", "B"), ("A", "D"), ("B", "C")]
