@@ -3,6 +3,8 @@
 The fraction is the same for all documents, so a sketch grows with its text.
 The union of two sketches is the sketch of both texts together, and the share
 of one sketch in another estimates containment however unequal the texts are.
+Half of all hashes are retained, in 32 bits each, so that a passage of a few
+words still has some of them in common with the long text around it.
 Everything here is DataFrame functions.
 """
 
@@ -18,7 +20,9 @@ from windlass.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 #: One hash in this many is retained.
-SCALE = 8
+SCALE = 2
+#: Bits of a hash.
+BITS = 32
 #: Ranges of doc_id per shuffle partition when documents are put in order.
 RANGES = 4
 
@@ -35,10 +39,10 @@ def with_sketch(docs: DataFrame, text: str, sketch: str, words: int = SHINGLE_WO
     col = F.col(held)
 
     def shingle(i: Column) -> Column:
-        return F.xxhash64(*(F.get(col, i + k) for k in range(words)))
+        return F.shiftrightunsigned(F.xxhash64(*(F.get(col, i + k) for k in range(words))), 64 - BITS)
 
     hashes = F.transform(F.sequence(F.lit(0), F.greatest(F.size(col) - words, F.lit(0))), shingle)
-    threshold = F.lit(-(1 << 63) + (1 << 64) // scale)
+    threshold = F.lit((1 << BITS) // scale)
     df = docs.withColumn(held, tokens).withColumn(sketch, F.when(F.size(col) > 0, hashes))
     retained = F.array_sort(F.array_distinct(F.filter(sketch, lambda h: h < threshold)))
     return df.withColumn(
@@ -51,12 +55,12 @@ def with_sketch(docs: DataFrame, text: str, sketch: str, words: int = SHINGLE_WO
 
 def merged(one: Column, other: Column, scale: int = SCALE) -> Column:
     """The sketch of two texts together, from their sketches."""
-    both, threshold = F.array_sort(F.array_union(one, other)), F.lit(-(1 << 63) + (1 << 64) // scale)
+    both, threshold = F.array_sort(F.array_union(one, other)), F.lit((1 << BITS) // scale)
     below = F.filter(both, lambda h: h < threshold)
     return F.when(F.size(below) > 0, below).otherwise(F.slice(both, 1, 1))
 
 
-def likeness(one: Column, other: Column) -> Column:
+def likeness(one: Column | str, other: Column | str) -> Column:
     """Estimated share of the smaller text's shingles found in the other, 0 to 1.
 
     Two texts without words are alike; one without words is like no other.
@@ -70,8 +74,8 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def fingerprint(sketch: Column) -> Column:
-    """The sketch as text, 16 hexadecimal digits per hash."""
-    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+    """The sketch as text, 8 hexadecimal digits per hash."""
+    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), BITS // 4, "0")), "")
 
 
 def with_next(docs: DataFrame, columns: list[str], prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -103,7 +107,7 @@ def with_next(docs: DataFrame, columns: list[str], prepare: Callable[[DataFrame]
     )
     heads = follows.join(heads.withColumnRenamed("range", "following"), "following").select("range", "head")
     inside = Window.partitionBy("range").orderBy("doc_id", *columns)
-    after = prepare(ranged).withColumn("after", F.lead(row).over(inside))
+    after = prepare(ranged.repartition("range")).withColumn("after", F.lead(row).over(inside))
     following = F.coalesce("after", "head")
     return after.join(heads, "range").select(
         "doc_id", *columns, *(following[c].alias(f"next_{c}") for c in columns)

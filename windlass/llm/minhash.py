@@ -5,12 +5,15 @@ when their sets' Jaccard similarity reaches a threshold; linked documents form
 groups, and the smallest ``doc_id`` of a group is kept.
 
 1. Every text gets a SuperMinHash signature, cut into bands. Equal sets share
-   a set key, so exact copies count as one from here on.
+   a 128-bit key, so exact copies count as one from here on.
 2. Sets that share a band are joined to that band's smallest set key. The
    resulting neighbourhoods hold every possible link, however many copies a
    band has, without listing pairs.
 3. Each neighbourhood's texts meet once, in blocks of bounded size, where links
    are confirmed on the full sets. Only a spanning forest of them leaves a task.
+   Texts that share little but a common passage can chain into a neighbourhood
+   of very many blocks. Such a one is taken apart into its bands' buckets where
+   that copies fewer texts.
 4. The forests are merged into groups by union-find within tasks and star
    contraction between them.
 """
@@ -35,6 +38,8 @@ SIGNATURE = 256
 MISS = 1e-4
 #: Shingles that one verification block holds, about 2 MB of hashes.
 BLOCK_SHINGLES = 250_000
+#: Blocks up to which a neighbourhood always stays whole.
+FEW_BLOCKS = 4
 
 _STEP = np.uint64(0xA0761D6478BD642F)
 
@@ -80,13 +85,13 @@ def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
     return mixed(keys + _STEP * np.arange(1, count + 1, dtype=np.uint64))
 
 
-def _set_keys(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(sets ^ np.uint64(0x51)), dtype=np.uint64)])
+def _set_keys(sets: np.ndarray, offsets: np.ndarray, salt: int) -> np.ndarray:
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(sets ^ np.uint64(salt)), dtype=np.uint64)])
     return mixed(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64))
 
 
 def sketches(docs: DataFrame, words: int, rows: int, size: int = SIGNATURE) -> DataFrame:
-    """Per document: set size, set key and band keys (null where there are no words)."""
+    """Per document: set size, the set's two keys and its band keys (keys are null where there are no words)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,14 +107,15 @@ def sketches(docs: DataFrame, words: int, rows: int, size: int = SIGNATURE) -> D
                     [
                         batch.column("doc_id").slice(a, b - a),
                         pa.array(np.diff(edge)),
-                        pa.array(_set_keys(sets, edge).view(np.int64), mask=empty),
+                        pa.array(_set_keys(sets, edge, 0x51).view(np.int64), mask=empty),
+                        pa.array(_set_keys(sets, edge, 0xA7).view(np.int64), mask=empty),
                         lists,
                     ],
-                    ["doc_id", "n_shingles", "set_key", "bands"],
+                    ["doc_id", "n_shingles", "set_key", "set_check", "bands"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_key long, bands array<long>"
+        sketch, "doc_id long, n_shingles long, set_key long, set_check long, bands array<long>"
     )
 
 
@@ -178,6 +184,51 @@ def _verified(candidates: DataFrame, words: int, threshold: float) -> DataFrame:
     )
 
 
+def _block_counts(members: DataFrame) -> DataFrame:
+    blocks = F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES))
+    return stored(members.groupBy("hood").agg(blocks.alias("blocks"), F.count("*").alias("texts")), "near-duplicates")
+
+
+def _placed(members: DataFrame, banded: DataFrame) -> DataFrame:
+    """Where each text is compared: its hood, its block and the blocks it has to meet.
+
+    A text is copied once for every other block of its hood. A hood of more
+    than ``FEW_BLOCKS`` gives way to the buckets of its bands, where a text is
+    copied once for each band it shares, if that makes fewer copies in all.
+    Both ways every two texts that share a band meet.
+    """
+    hoods = _block_counts(members)
+    wide = hoods.where(F.col("blocks") > FEW_BLOCKS)
+    if not wide.isEmpty():
+        buckets = stored(
+            members.join(wide.select("hood"), "hood").join(banded.distinct(), "set_key")
+            .select(F.col("hood").alias("whole"), F.col("band").alias("hood"), "set_key", "doc_id", "n_shingles"),
+            "near-duplicates",
+        )
+        copies = F.col("texts") * F.greatest(F.col("blocks") - 1, F.lit(1))
+        bucket_counts = _block_counts(buckets)
+        parts = buckets.select("whole", "hood").distinct().join(bucket_counts, "hood")
+        apart = stored(
+            parts.groupBy("whole").agg(F.sum(copies).alias("apart"))
+            .join(wide.select(F.col("hood").alias("whole"), copies.alias("together")), "whole")
+            .where("apart < together").select("whole"),
+            "near-duplicates",
+        )
+        members = members.join(apart, members["hood"] == apart["whole"], "left_anti").unionByName(
+            buckets.join(apart, "whole", "left_semi").drop("whole")
+        )
+        hoods = hoods.unionByName(bucket_counts)
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: x != F.col("block"))
+    )
+    return (
+        members.join(hoods, "hood")
+        .withColumn("block", block)
+        .select("doc_id", "hood", "block", others.alias("others"))
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, size: int = SIGNATURE) -> DataFrame:
     """Group documents whose word shingles overlap by ``threshold`` (Jaccard) or more.
 
@@ -191,7 +242,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, siz
     rows = stored(sketches(texts, words, band_rows(threshold, size), size), "near-duplicates")
     known = rows.where("doc_id is not null and set_key is not null")
     classes = stored(
-        known.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.max("n_shingles").alias("n_shingles")),
+        known.groupBy("set_key", "set_check").agg(F.min("doc_id").alias("rep"), F.max("n_shingles").alias("n_shingles")),
         "near-duplicates",
     )
 
@@ -206,22 +257,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, siz
     )
 
     members = stored(
-        hoods.select(F.col("node").alias("set_key"), F.col("component").alias("hood")).join(classes, "set_key"),
+        hoods.select(F.col("node").alias("set_key"), F.col("component").alias("hood"))
+        .join(classes, "set_key")
+        .select("hood", "set_key", F.col("rep").alias("doc_id"), "n_shingles"),
         "near-duplicates",
     )
-    blocks = stored(
-        members.groupBy("hood").agg(F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).alias("blocks")),
-        "near-duplicates",
-    )
-    block = F.pmod(F.xxhash64("rep"), F.col("blocks"))
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: x != F.col("block"))
-    )
-    placed = (
-        members.join(blocks, "hood")
-        .withColumn("block", block)
-        .select(F.col("rep").alias("doc_id"), "set_key", "hood", "block", others.alias("others"))
-    )
+    placed = _placed(members, banded.join(hubs, "band").select("set_key", "band"))
     candidates = (
         texts.join(placed, "doc_id")
         .withColumn("with", F.explode("others"))
@@ -231,14 +272,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, siz
 
     classes = stored(
         classes.join(groups, classes.rep == groups.node, "left").select(
-            "set_key", F.coalesce("component", "rep").alias("class_component")
+            "set_key", "set_check", F.coalesce("component", "rep").alias("class_component")
         ),
         "near-duplicates",
     )
     component = F.least(F.coalesce("class_component", "doc_id"), F.col("doc_id"))
     return (
-        rows.select("doc_id", "n_shingles", "set_key")
-        .join(classes, "set_key", "left")
+        rows.select("doc_id", "n_shingles", "set_key", "set_check")
+        .join(classes, ["set_key", "set_check"], "left")
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
