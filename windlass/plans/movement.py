@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from windlass.functions.parsing import clean_text
 from windlass.operators.joins import bounded_side
+from windlass.operators.phases import phase_starts
 from windlass.operators.readings import AXES, with_typed_fields
 from windlass.operators.rollup import QUANTILES, add_portion, merged_summaries, quantiles, read_summaries
 from windlass.operators.sequence import time_slices
@@ -215,6 +216,39 @@ def step_cadence(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def activity_phases(spark: SparkSession, root: str) -> DataFrame:
+    """Phases of steady activity, such as sitting or walking, in each participant's recording.
+
+    A recording is cut where the strength of movement changes: the deviation of
+    the magnitude within each second. Readings are summed up per second before
+    they meet, so a participant's task holds a few numbers per recorded second,
+    however many readings were sent.
+    """
+
+    def phases(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("second")
+        second, strength = part["second"].to_numpy(), part["strength"].to_numpy()
+        first = phase_starts(strength)
+        size = np.diff(np.append(first, len(second)))
+        return pd.DataFrame({
+            "pid": part["pid"].iloc[0], "first": second[first], "last": second[first + size - 1],
+            "seconds": size, "level": np.add.reduceat(strength, first) / size,
+        })
+
+    strengths_by_second = (
+        readings(read_table(spark, root, "accel_readings"))
+        .groupBy("pid", F.floor(F.col("micros") / F.lit(SECOND)).alias("second"))
+        .agg(F.stddev_pop("mag").alias("strength"))
+    )
+    found = strengths_by_second.groupBy("pid").applyInPandas(
+        phases, "pid string, first long, last long, seconds long, level double"
+    )
+    return found.select(
+        "pid", F.timestamp_seconds("first").alias("phase_start"), F.timestamp_seconds("last").alias("phase_end"),
+        "seconds", "level",
+    )
+
+
 def quantile_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Quantiles of every participant's magnitudes per hour and per day, from stored hourly summaries."""
     path = f"{new_work_dir(spark, 'quantile_rollup')}/summaries"
