@@ -36,6 +36,8 @@ from windlass.sources.tables import read_table
 SIGNATURE = 256
 #: Chance that a pair exactly at the threshold shares no band.
 MISS = 1e-4
+#: Bytes of text that are sketched at a time; larger slices are slower and hold more memory.
+SKETCH_BYTES = 256 << 10
 #: Shingles that one verification block holds, about 2 MB of hashes.
 BLOCK_SHINGLES = 250_000
 #: Blocks up to which a neighbourhood always stays whole.
@@ -96,7 +98,7 @@ def sketches(docs: DataFrame, words: int, rows: int, size: int = SIGNATURE) -> D
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, at = flat(batch.column("text"))
-            for a, b in slices(at):
+            for a, b in slices(at, SKETCH_BYTES):
                 sets, edge = shingle_sets(data[at[a]:at[b]], at[a:b + 1] - at[a], words)
                 empty = np.diff(edge) == 0
                 bands = band_keys(signatures(sets, edge, size), rows).view(np.int64)
@@ -167,7 +169,7 @@ def _verified(candidates: DataFrame, words: int, threshold: float) -> DataFrame:
             data, at = flat(batch.column("text"))
             keys = list(zip(*(batch.column(c).to_pylist() for c in ("hood", "one", "two"))))
             docs = batch.column("doc_id").to_pylist()
-            for a, b in slices(at):
+            for a, b in slices(at, SKETCH_BYTES):
                 tokens, edge = shingle_sets(data[at[a]:at[b]], at[a:b + 1] - at[a], words)
                 for i in range(a, b):
                     if keys[i] != key:
