@@ -19,6 +19,7 @@ from windlass.functions.parsing import clean_text
 from windlass.operators.joins import bounded_side
 from windlass.operators.phases import phase_starts
 from windlass.operators.readings import AXES, with_typed_fields
+from windlass.operators.recurrence import nearest_stretches
 from windlass.operators.rollup import QUANTILES, add_portion, merged_summaries, quantiles, read_summaries
 from windlass.operators.sequence import time_slices
 from windlass.plans.reading_sql import TYPED_LINES_SQL, trim_sql
@@ -36,6 +37,8 @@ OUTLIER_DEVIATIONS = 3
 GRID = SECOND // 20
 LONGEST_PAUSE = SECOND
 MOVEMENT_TYPES = 4
+#: Recurring movements are looked for at 10 values a second.
+SLOT = SECOND // 10
 #: Movements this far apart at most are shared.
 TOGETHER = 2 * SECOND
 #: Steps a 30-second window, for 0.5 to 5 a second.
@@ -249,6 +252,22 @@ def activity_phases(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def recurring_movements(spark: SparkSession, root: str) -> DataFrame:
+    """For every 5-second stretch of a participant's recording, the most similar other stretch.
+
+    Shapes are compared, not strengths: the same gesture done harder is near.
+    """
+    series = (
+        readings(read_table(spark, root, "accel_readings"))
+        .groupBy("pid", F.floor(F.col("micros") / F.lit(SLOT)).alias("slot"))
+        .agg(F.avg("mag").alias("value"))
+    )
+    time = {c: F.timestamp_micros(F.col(c) * SLOT) for c in ("start", "match")}
+    return nearest_stretches(series).select(
+        "pid", time["start"].alias("start_time"), time["match"].alias("match_time"), "distance"
+    )
+
+
 def quantile_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Quantiles of every participant's magnitudes per hour and per day, from stored hourly summaries."""
     path = f"{new_work_dir(spark, 'quantile_rollup')}/summaries"
