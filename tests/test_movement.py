@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_root
 from windlass.operators import rollup
-from windlass.plans.movement import gravity_split, movement_types, quantile_rollup, readings, shared_movements, strengths, trailing_moments, usable_lines
+from windlass.plans.movement import gravity_split, magnitude_outliers, movement_types, quantile_rollup, readings, shared_movements, strengths, trailing_moments, usable_lines
 
 
 def test_windows_fall_into_the_nearest_of_four_types(spark, small_root):
@@ -116,3 +116,11 @@ def test_movements_are_shared_up_to_two_seconds_apart(spark, scratch_dir):
     )
     got = sorted((r.pid, r.other_pid) for r in shared_movements(spark, scratch_dir).collect())
     assert got == [("A", "B"), ("A", "D"), ("B", "C")]
+
+
+def test_outliers_shuffle_each_line_once(spark, small_root, capsys):
+    magnitude_outliers(spark, small_root).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1
+    # Repeats are looked for after the shuffle, so no task keeps the lines of a whole file.
+    assert "Aggregate" not in plan[plan.index("Exchange "):]

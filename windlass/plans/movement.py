@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -64,6 +65,17 @@ def readings(lines: DataFrame) -> DataFrame:
     return usable_lines(lines).groupBy("pid", "micros", *AXES).agg(F.min("line_no").alias("line_no"), F.first("mag").alias("mag"))
 
 
+def sliced_readings(lines: DataFrame, length: int, *, before: int = 0) -> DataFrame:
+    """Each usable reading once in every time slice that needs it (see :func:`time_slices`).
+
+    Few lines are repeats, so looking for them before the shuffle would keep
+    nearly every line of a file in memory. They are dealt out by participant and
+    slice first; each task then holds a few slices, and no second shuffle follows.
+    """
+    sliced = time_slices(usable_lines(lines), "micros", length, before=before).repartition("pid", "slice")
+    return sliced.groupBy("pid", "slice", "own", "micros", *AXES).agg(F.min("line_no").alias("line_no"), F.first("mag").alias("mag"))
+
+
 def trailing_moments(times: np.ndarray, values: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Count, mean and population deviation of the values in [t - span, t), for each of the ascending times t.
 
@@ -97,19 +109,16 @@ def magnitude_outliers(spark: SparkSession, root: str) -> DataFrame:
     deviations off the mean of at least 20 readings before it.
     """
 
-    def outliers(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("micros")
-        size, part["mean_before"], part["sd_before"] = trailing_moments(
-            part["micros"].to_numpy(), part["mag"].to_numpy(), LOOK_BACK
-        )
-        far = (part["mag"] - part["mean_before"]).abs() > OUTLIER_DEVIATIONS * part["sd_before"]
-        return part.loc[part["own"] & (size >= LEAST_BEFORE) & far, [*columns, "mean_before", "sd_before"]]
-
-    columns = ["line_no", "pid", "micros", "mag"]
-    slices = time_slices(
-        readings(read_table(spark, root, "accel_readings")).select(columns), "micros", SLICE, before=LOOK_BACK
-    )
-    found = slices.groupBy("pid", "slice").applyInPandas(
+    def outliers(part: pa.Table) -> pa.Table:
+        part = part.sort_by("micros")
+        mag = part["mag"].to_numpy()
+        size, mean, deviation = trailing_moments(part["micros"].to_numpy(), mag, LOOK_BACK)
+        far = np.abs(mag - mean) > OUTLIER_DEVIATIONS * deviation
+        part = part.append_column("mean_before", pa.array(mean)).append_column("sd_before", pa.array(deviation))
+        return part.filter(pa.array(part["own"].to_numpy() & (size >= LEAST_BEFORE) & far)).drop(["slice", "own"])
+
+    slices = sliced_readings(read_table(spark, root, "accel_readings"), SLICE, before=LOOK_BACK)
+    found = slices.select("line_no", "pid", "micros", "mag", "slice", "own").groupBy("pid", "slice").applyInArrow(
         outliers, "line_no long, pid string, micros long, mag double, mean_before double, sd_before double"
     )
     return found.select("line_no", "pid", F.timestamp_micros("micros").alias("time"), "mag", "mean_before", "sd_before")
