@@ -23,3 +23,12 @@ def test_lines_fed_again_add_no_reading(spark, scratch_dir):
         4: "clock_unset", 5: "time_invalid", 6: "pid_unknown", 7: "pid_missing", 8: "axis_invalid"
     }
     assert {(r.line_no, r.time, r.pid, r.x, r.y, r.z) for r in aside} == set(LINES[3:])
+
+
+def test_batches_are_not_cached(spark, scratch_dir, monkeypatch):
+    people = spark.createDataFrame([("AB1234", None, 20)], "pid string, device string, sample_hz int")
+    lines = spark.createDataFrame(LINES, "line_no bigint, time string, pid string, x string, y string, z string")
+    cached = []
+    monkeypatch.setattr(type(lines), "persist", lambda df, *level: cached.append(df) or df)
+    add_to_curated(lines, 0, people, f"{scratch_dir}/readings")
+    assert not cached and read_curated(spark, f"{scratch_dir}/readings").count() == 2

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windlass.functions.parsing import clean_text, is_blank
+from windlass.operators.joins import bounded_side
 from windlass.operators.readings import AXES, with_typed_fields
 from windlass.sources.csv import READING_FIELDS
 
@@ -52,23 +53,22 @@ def add_to_curated(lines: DataFrame, batch_id: int, participants: DataFrame, pat
     """Store one batch of lines below ``path``: new readings in ``clean``, the rest in ``set_aside``.
 
     A retried batch replaces its own rows and compares only with earlier ones.
+    The judged lines are stored and read in parts by column, since a task would
+    have to read a cached part whole.
     """
     spark = lines.sparkSession
-    judged = judged_lines(lines, participants).persist()
-    try:
-        aside = judged.where("reason is not null").drop("reading")
-        aside.write.mode("overwrite").parquet(f"{path}/set_aside/batch={batch_id}")
-        rows = judged.where("reason is null").select("line_no", "reading.*")
-        first = F.min_by(F.struct("line_no", "device", "sample_hz", "hour"), "line_no").alias("first")
-        new = rows.groupBy(*READING).agg(first).select("first.*", *READING)
-        if batch_id > 0:
-            # One row per hour that the batch has readings of.
-            hours = [r.hour for r in rows.select("hour").distinct().collect()]
-            stored = read_curated(spark, path).where((F.col("batch") < batch_id) & F.col("hour").isin(hours))
-            new = new.join(stored.select(*READING), list(READING), "left_anti")
-        new.write.mode("overwrite").partitionBy("hour").parquet(f"{path}/clean/batch={batch_id}")
-    finally:
-        judged.unpersist()
+    judged = bounded_side(judged_lines(lines, participants))
+    aside = judged.where("reason is not null").drop("reading")
+    aside.write.mode("overwrite").parquet(f"{path}/set_aside/batch={batch_id}")
+    rows = judged.where("reason is null").select("line_no", "reading.*")
+    first = F.min_by(F.struct("line_no", "device", "sample_hz", "hour"), "line_no").alias("first")
+    new = rows.groupBy(*READING).agg(first).select("first.*", *READING)
+    if batch_id > 0:
+        # One row per hour that the batch has readings of.
+        hours = [r.hour for r in rows.select("hour").distinct().collect()]
+        stored = read_curated(spark, path).where((F.col("batch") < batch_id) & F.col("hour").isin(hours))
+        new = new.join(stored.select(*READING), list(READING), "left_anti")
+    new.write.mode("overwrite").partitionBy("hour").parquet(f"{path}/clean/batch={batch_id}")
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
