@@ -210,3 +210,14 @@ def test_no_ticks_give_an_empty_log(spark, small_root, scratch_dir):
     spark.read.parquet(f"{small_root}/rate_ticks.parquet").limit(0).write.parquet(f"{scratch_dir}/rate_ticks.parquet")
     for job in (rate.tumbling_sum_job, rate.window_latest_totals, rate.update_log_revisions):
         assert job(spark, scratch_dir).count() == 0
+
+
+def test_partitioned_sink_keeps_a_participant_in_few_files(spark, scratch_dir):
+    # Made-up lines of three participants, spread over eight files.
+    lines = spark.range(240).selectExpr(
+        "id AS line_no", "string(1704067200000 + id) AS time", "concat('P', id % 3) AS pid", "'3' AS x", "'4' AS y", "'12' AS z"
+    )
+    lines.repartition(8).write.parquet(f"{scratch_dir}/accel_readings.parquet")
+    out = streams.partitioned_magnitude_sink(spark, scratch_dir)
+    assert len(out.inputFiles()) == 3
+    assert {(r.pid, r.mag, r["count"]) for r in out.groupBy("pid", "mag").count().collect()} == {(f"P{i}", 13.0, 80) for i in range(3)}
