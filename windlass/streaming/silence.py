@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windlass.functions.parsing import clean_text, event_time
+from windlass.functions.parsing import clean_text, epoch_ms_value, event_time_from
 from windlass.operators.joins import bounded_side
 from windlass.operators.sequence import max_of_earlier
 
@@ -21,6 +21,8 @@ ALARM_SCHEMA = "pid string, last_time timestamp, alarm_line bigint, back_line bi
 #: A participant's greatest time and, while it is silent, its alarm.
 STATE_SCHEMA = "pid string, last bigint, last_time timestamp, alarm_line bigint, clock bigint"
 SILENCE = 10_000_000
+#: Line numbers that one task puts in order at a time.
+SPAN = 1 << 16
 #: Event time, in half microseconds, that one task searches at a time.
 SEARCHED = 2 * 600_000_000
 
@@ -28,12 +30,13 @@ SEARCHED = 2 * 600_000_000
 def _first_past(wanted: DataFrame, clock: DataFrame) -> DataFrame:
     """Add ``passed``: the first line whose clock is past ``limit``.
 
-    Both are put in falling order of time; the clock never falls, so of the
-    lines before a limit in that order the smallest is the first one.
+    ``clock`` has the batch's first line and those at which the clock rises. Both
+    are put in falling order of time; the clock never falls, so of the lines
+    before a limit in that order the smallest is the first one.
     """
     steps = clock.select((-2 * F.col("clock")).alias("place"), (-F.col("line_no")).alias("back"))
     limits = wanted.select((-2 * F.col("limit") - 1).alias("place"), F.lit(None).cast("long").alias("back"), F.struct("*").alias("row"))
-    both = steps.groupBy("place").agg(F.max("back").alias("back")).unionByName(limits, allowMissingColumns=True)
+    both = steps.unionByName(limits, allowMissingColumns=True)
     found = max_of_earlier(both, None, "place", "back", out="passed", span=SEARCHED)
     return found.where("row is not null").select("row.*", (-F.col("passed")).alias("passed"))
 
@@ -48,26 +51,45 @@ def add_silences(lines: DataFrame, batch_id: int, path: str, silence: int = SILE
     if batch_id > 0:
         state = spark.read.schema(STATE_SCHEMA).parquet(f"{path}/state/batch={batch_id - 1}")
     start = state.agg(F.max("clock")).first()[0]
-    sent = bounded_side(
-        lines.select("line_no", F.upper(clean_text("pid")).alias("pid"), F.unix_micros(event_time("time")).alias("time"))
-        .where("pid <> '' and time <> 0")
+    # Texts are stored parsed before any is filtered: a filter on parsed values would parse them again.
+    texts = lines.select("line_no", F.upper(clean_text("pid")).alias("pid"), clean_text("time").alias("text"))
+    parsed = texts.withColumn("ms", epoch_ms_value(F.col("text"))).select(
+        "line_no", "pid", F.unix_micros(event_time_from(F.col("text"), F.col("ms"))).alias("time"), F.floor(F.col("line_no") / SPAN).alias("span")
     )
-    clocked = bounded_side(
-        max_of_earlier(sent, None, "line_no", "time", out="before")
-        .withColumn("before", F.greatest("before", F.lit(start).cast("long")))
-        .withColumn("clock", F.greatest("before", "time"))
-    )
-    end = clocked.agg(F.max("clock")).first()[0] or start
+    sent = bounded_side(parsed).where("pid <> '' and time <> 0")
 
     def past(clock: str, last: str) -> Column:
         return F.coalesce(F.col(clock) > F.col(last) + silence, F.lit(False))
 
-    own = max_of_earlier(clocked, "pid", "line_no", "time", out="earlier")
-    own = max_of_earlier(own.withColumn("line", F.col("line_no")), "pid", "line_no", "line", out="line_before").drop("line")
+    # What earlier spans of lines hand on: the clock, and each participant's greatest time and last line.
+    spans = bounded_side(sent.groupBy("span", "pid").agg(F.max("time").alias("time"), F.max("line_no").alias("line"), F.min("line_no").alias("first")))
+    handed = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    clocks = spans.groupBy("span").agg(F.max("time").alias("time")).select("span", F.max("time").over(handed).alias("span_clock"))
+    handed = Window.partitionBy("pid").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = spans.select("span", "pid", F.max("time").over(handed).alias("span_last"), F.max("line").over(handed).alias("span_line"))
+    end, first = spans.agg(F.greatest(F.max("time"), F.lit(start).cast("long")), F.min("first")).first()
+
+    # One shuffle by span serves the clock and every participant's own lines.
+    earlier = Window.partitionBy("span").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    own_earlier = Window.partitionBy("span", "pid").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    clocked = (
+        sent.join(bounded_side(clocks), "span")
+        .withColumn("before", F.greatest(F.max("time").over(earlier), "span_clock", F.lit(start).cast("long")))
+        .withColumn("clock", F.greatest("before", "time"))
+        .withColumn("earlier", F.max("time").over(own_earlier))
+        .withColumn("line_before", F.max("line_no").over(own_earlier))
+        .drop("span_clock")
+    )
+    # Where the clock has not left the participant behind within the span, the line neither ends nor begins a silence.
+    clocked = clocked.withColumn("heard", F.coalesce(F.col("before") <= F.col("earlier") + silence, F.lit(False)))
+    clocked = bounded_side(clocked.withColumn("rises", (F.col("line_no") == F.lit(first)) | (F.col("time") > F.col("before"))))
     known = state.select("pid", F.col("last").alias("state_last"), F.col("alarm_line").alias("open_line"))
-    own = own.join(known, "pid", "left").withColumn("last_before", F.greatest("earlier", "state_last"))
+    own = clocked.where("not heard").join(carried, ["span", "pid"]).join(known, "pid", "left")
+    own = own.withColumn("last_before", F.greatest("earlier", "span_last", "state_last")).withColumn(
+        "line_before", F.greatest("line_before", "span_line")
+    )
     # The state after the batch, as if each participant had one more line that changes nothing.
-    ends = sent.groupBy("pid").agg(F.max("time").alias("time"), F.max("line_no").alias("line_before")).join(known, "pid", "full")
+    ends = spans.groupBy("pid").agg(F.max("time").alias("time"), F.max("line").alias("line_before")).join(known, "pid", "full")
     ends = ends.select(
         "pid", F.lit(None).cast("long").alias("line_no"), F.lit(None).cast("long").alias("time"), F.lit(end).cast("long").alias("before"),
         F.lit(end).cast("long").alias("clock"), "line_before", "open_line", F.greatest("time", "state_last").alias("last_before"),
@@ -77,7 +99,7 @@ def add_silences(lines: DataFrame, batch_id: int, path: str, silence: int = SILE
 
     # Silent before this line, and not yet after the participant's line before it.
     waiting = own.where("silent_before and (line_before is not null or open_line is null)")
-    between = _first_past(waiting.withColumn("limit", F.col("last_before") + silence), clocked).where(
+    between = _first_past(waiting.withColumn("limit", F.col("last_before") + silence), clocked.where("rises")).where(
         "line_before is null or passed > line_before"
     )
     event = "struct<line:bigint,last:bigint,begins:boolean>"
