@@ -221,3 +221,23 @@ def test_partitioned_sink_keeps_a_participant_in_few_files(spark, scratch_dir):
     out = streams.partitioned_magnitude_sink(spark, scratch_dir)
     assert len(out.inputFiles()) == 3
     assert {(r.pid, r.mag, r["count"]) for r in out.groupBy("pid", "mag").count().collect()} == {(f"P{i}", 13.0, 80) for i in range(3)}
+
+
+def _most_tasks(spark, run_ids):
+    """Tasks of the largest stage that the streams ran, the listing of their files included."""
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for r in run_ids for j in tracker.getJobIdsForGroup(str(r))]
+    return max(tracker.getStageInfo(s).numTasks for j in jobs for s in j.stageIds if tracker.getStageInfo(s))
+
+
+def test_restart_lists_many_files_in_few_tasks(spark, scratch_dir, monkeypatch):
+    # Made-up lines, one to a file.
+    spark.range(120).selectExpr(
+        "id AS line_no", "string(1704067200000 + id) AS time", "'A' AS pid", "'3' AS x", "'4' AS y", "'12' AS z"
+    ).write.parquet(f"{scratch_dir}/accel_readings.parquet")
+    runs = []
+    monkeypatch.setattr(streams, "RESTART_FILE_LINES", 1)
+    monkeypatch.setattr(streams, "run_to_completion", lambda q: (runs.append(q.runId), run_to_completion(q)))
+    out = streams.stream_restart_job(spark, scratch_dir)
+    assert sorted((r.line_no, r.mag) for r in out.collect()) == [(i, 13.0) for i in range(120)]
+    assert len(runs) == 2 and _most_tasks(spark, runs) <= 4 * spark.sparkContext.defaultParallelism
