@@ -241,3 +241,17 @@ def test_restart_lists_many_files_in_few_tasks(spark, scratch_dir, monkeypatch):
     out = streams.stream_restart_job(spark, scratch_dir)
     assert sorted((r.line_no, r.mag) for r in out.collect()) == [(i, 13.0) for i in range(120)]
     assert len(runs) == 2 and _most_tasks(spark, runs) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_plan_streams_list_many_chunks_in_few_tasks(spark, scratch_dir, monkeypatch):
+    # Made-up lines of one participant, one to a chunk.
+    spark.range(60).selectExpr(
+        "id AS line_no", "string(1704067200000 + id) AS time", "'A' AS pid", "'3' AS x", "'4' AS y", "'12' AS z"
+    ).write.parquet(f"{scratch_dir}/accel_readings.parquet")
+    spark.createDataFrame([("p", ["A"], 1, None, 0)], "plan_name string, pids array<string>, batch_size int, max_batches int, delay_s int").write.parquet(
+        f"{scratch_dir}/feed_plans.parquet"
+    )
+    runs, drain = [], streams.fanout.drain
+    monkeypatch.setattr(streams.fanout, "drain", lambda s: (runs.extend(x.query.runId for x in s), drain(s)))
+    assert streams.stream_status(spark, scratch_dir).count() == 1
+    assert len(runs) == 1 and _most_tasks(spark, runs) <= 4 * spark.sparkContext.defaultParallelism

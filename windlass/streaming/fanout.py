@@ -10,12 +10,15 @@ checkpoint instead of one per key.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from windlass.session import brief_listing
 from windlass.streaming.magnitude import magnitude_stream, read_csv_sink, start_csv_sink
 
 READY_MESSAGE = "Waiting for data to arrive"
@@ -72,6 +75,19 @@ def start_fanout(
     return streams
 
 
+@contextmanager
+def running(
+    spark: SparkSession, sources: dict[str, str], sink_root: str, checkpoint_root: str
+) -> Iterator[list[KeyedStream]]:
+    """The started streams of :func:`start_fanout`, all stopped when the block ends."""
+    with brief_listing(spark):
+        streams = start_fanout(spark, sources, sink_root, checkpoint_root)
+        try:
+            yield streams
+        finally:
+            stop_all(streams)
+
+
 def wait_until_ready(streams: list[KeyedStream], timeout_s: float | None = None) -> list[tuple]:
     """Wait until every stream waits for data; return each one's status row then.
 
