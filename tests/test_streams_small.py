@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from windlass.plans import accel, rate, streams
+from windlass.session import conf_set
 from windlass.sinks.files import export_single_csv, export_single_json
 from windlass.sources.csv import read_csv_glob, stage_csv
 from windlass.streaming.magnitude import (
@@ -255,3 +256,15 @@ def test_plan_streams_list_many_chunks_in_few_tasks(spark, scratch_dir, monkeypa
     monkeypatch.setattr(streams.fanout, "drain", lambda s: (runs.extend(x.query.runId for x in s), drain(s)))
     assert streams.stream_status(spark, scratch_dir).count() == 1
     assert len(runs) == 1 and _most_tasks(spark, runs) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_one_exported_file_is_read_in_pieces(spark, scratch_dir):
+    # Made-up codes; some hold line breaks.
+    codes = [f"A{i}\n\\n\r\\" if i % 7 == 0 else f"A{i}" for i in range(2000)]
+    df = spark.createDataFrame([(None, c, 1.0) for c in codes], MAGNITUDE_SCHEMA)
+    export_single_csv(df, f"{scratch_dir}/export", exact=True)
+    assert len(glob.glob(f"{scratch_dir}/export/part-*.csv")) == 1
+    with conf_set(spark, "spark.sql.files.maxPartitionBytes", "4096"):
+        for back, pid in ((read_csv_sink(spark, f"{scratch_dir}/export"), "pid"), (read_csv_glob(spark, f"{scratch_dir}/export", exact=True), "_c1")):
+            assert back.rdd.getNumPartitions() > 1
+            assert sorted(r[pid] for r in back.collect()) == sorted(codes)
