@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import data_root
-from windlass.operators.recurrence import nearest_stretches
+from windlass.operators.recurrence import meetings, nearest_stretches
 from windlass.plans.movement import readings, recurring_movements
 
 
@@ -49,6 +49,24 @@ def test_stretches_match_across_blocks(spark):
     assert ("B", 0) not in by_start and by_start["C", 0][0] == 50
 
 
+def test_matches_are_exact_where_many_are_alike(spark):
+    rng = np.random.default_rng(6)
+    wave = np.sin(np.arange(700) * 2 * np.pi / 7)
+    # Made-up recordings: a steady rise, a steady rhythm, and a rhythm that single precision can't tell apart.
+    series = {"A": np.arange(300.0), "B": wave[:400], "C": wave + 1e-4 * rng.normal(size=700)}
+    series = {p: dict(enumerate(x.tolist())) for p, x in series.items()}
+    df = spark.createDataFrame([(p, s, v) for p, x in series.items() for s, v in x.items()], "pid string, slot long, value double")
+    assert _check([tuple(r) for r in nearest_stretches(df, block=64, bundle=2).collect()], series) > 1000
+
+
+def test_short_parts_of_a_recording_are_compared_together(spark):
+    # Made-up blocks: A recorded 60 values at a time with long pauses, B without a pause.
+    rows = [("A", 100 * i, 60) for i in range(50)] + [("B", i, 1000) for i in range(12)]
+    groups = meetings(spark.createDataFrame(rows, "pid string, slice long, size long"), 4000).groupBy("pid", "one", "two").count().collect()
+    assert {tuple(r) for r in groups if r.pid == "A"} == {("A", 0, 0, 50)}
+    assert {tuple(r) for r in groups if r.pid == "B"} == {("B", a, b, 4 if a == b else 8) for a in range(3) for b in range(a, 3)}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_recurring_movements_of_a_recording(spark, scale):
     root = f"{data_root()}/{scale}"
