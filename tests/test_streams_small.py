@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from windlass.plans import accel, rate, streams
 from windlass.session import conf_set
+from windlass.sinks import files
 from windlass.sinks.files import export_single_csv, export_single_json
 from windlass.sources.csv import read_csv_glob, stage_csv
 from windlass.streaming.magnitude import (
@@ -268,3 +269,29 @@ def test_one_exported_file_is_read_in_pieces(spark, scratch_dir):
         for back, pid in ((read_csv_sink(spark, f"{scratch_dir}/export"), "pid"), (read_csv_glob(spark, f"{scratch_dir}/export", exact=True), "_c1")):
             assert back.rdd.getNumPartitions() > 1
             assert sorted(r[pid] for r in back.collect()) == sorted(codes)
+
+
+@pytest.mark.parametrize("folders", [(), ("plan",)])
+def test_many_tasks_write_one_exported_file(spark, scratch_dir, monkeypatch, folders):
+    # Made-up rows of two plans; nearly all belong to one of them.
+    df = spark.range(0, 6000, 1, 6).selectExpr("concat('P', id) AS pid", "id AS n", "if(id % 100 = 0, 'a/b', 'c') AS plan")
+    target = f"{scratch_dir}/ex port"
+    monkeypatch.setattr(files, "STRETCH_BYTES", 10_000)
+    export_single_csv(df.limit(0), target, partition_by=folders)
+    assert len(glob.glob(f"{target}/part-*")) == (0 if folders else 1)
+    context = spark.sparkContext
+    context.setJobGroup(target, "one exported file")
+    try:
+        with conf_set(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "4096"):
+            export_single_csv(df, target, partition_by=folders)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(target) for s in tracker.getJobInfo(j).stageIds]
+    assert stages and all(s.numTasks > 4 for s in stages)
+    found = [f for f in glob.glob(f"{target}/**", recursive=True, include_hidden=True) if os.path.isfile(f)]
+    assert len([f for f in found if "/part-" in f]) == (2 if folders else 1)
+    assert not [f for f in found if "_joined" in f]
+    assert os.path.exists(f"{target}/_SUCCESS")
+    back = spark.read.schema("pid string, n long, plan string").csv(target)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
